@@ -27,26 +27,32 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+_INT = "decimal(38,0)"
+
+
 def div_round_half_away(num: Column, den: Column) -> Column:
-    """``round(num / den)`` for integral LONG columns, halves away from zero; NULL if den is 0."""
-    a, b = F.abs(num).cast("long"), F.abs(den).cast("long")
-    r = F.pmod(a, b)
-    q = ((a - r) / b).cast("long")
+    """``round(num / den)`` for integral columns, halves away from zero; NULL if den is 0.
+
+    Works in DECIMAL(38,0), so scaled sums of money cannot overflow a LONG.
+    """
+    a, b = F.abs(num).cast(_INT), F.abs(den).cast(_INT)
+    r = F.pmod(a, F.when(b != 0, b))
+    q = ((a - r) / b).cast(_INT)
     rounded = q + F.when(2 * r >= b, 1).otherwise(0)
-    sign = F.signum(num) * F.signum(den)
-    return F.when(b != 0, (rounded * sign).cast("long"))
+    negative = (num < 0) != (den < 0)
+    return F.when(b != 0, F.when(negative, -rounded).otherwise(rounded).cast(_INT))
 
 
 def to_decimal_places(unscaled: Column, places: int, precision: int) -> Column:
     """An integer count of 10^-places units as DECIMAL(precision, places), exactly."""
     step = F.lit(10 ** -places).cast(f"decimal({places + 1},{places})") if places else F.lit(1)
-    return (unscaled.cast("decimal(20,0)") * step).cast(f"decimal({precision},{places})")
+    return (unscaled.cast("decimal(30,0)") * step).cast(f"decimal({precision},{places})")
 
 
 def percent(num: Column, den: Column, places: int = 2, precision: int = 5) -> Column:
     """``100 * num / den`` for counts, rounded half up, as DECIMAL; NULL when den is 0."""
-    scaled = num.cast("long") * (100 * 10 ** places)
-    return to_decimal_places(div_round_half_away(scaled, den.cast("long")), places, precision)
+    scaled = num.cast(_INT) * F.lit(100 * 10 ** places).cast(_INT)
+    return to_decimal_places(div_round_half_away(scaled, den), places, precision)
 
 
 def ratio_round(num: Column, den: Column, places: int, precision: int,
@@ -56,8 +62,8 @@ def ratio_round(num: Column, den: Column, places: int, precision: int,
     ``num`` and ``den`` are exact values with the given decimal scales (0 for counts);
     both are turned into integers first, so the division is exact.
     """
-    n = (num * (10 ** num_scale)).cast("long")
-    d = (den * (10 ** den_scale)).cast("long")
-    scaled = n * (factor * 10 ** (places + den_scale))
-    unscaled = div_round_half_away(scaled, d * (10 ** num_scale))
+    n = (num * (10 ** num_scale)).cast(_INT)
+    d = (den * (10 ** den_scale)).cast(_INT)
+    scaled = n * F.lit(factor * 10 ** (places + den_scale)).cast(_INT)
+    unscaled = div_round_half_away(scaled, d * F.lit(10 ** num_scale).cast(_INT))
     return to_decimal_places(unscaled, places, precision)
