@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A bare token in value position: after ':' ',' '[' or '{' and before ',' '}' or ']'.
-_BEFORE = r"(?<=[:,\[{]\s{0,32})"
-_AFTER = r"(?=\s*[,}\]])"
 _PY_TO_JSON = (("None", "null"), ("True", "true"), ("False", "false"))
 
 
+def _token_pattern(token: str) -> str:
+    """A bare token in value position: after ':' ',' '[' or '{', before ',' '}' or ']'.
+
+    The pattern starts with the literal token so the matcher can skip ahead quickly;
+    the left context is checked afterwards with a bounded look-behind.
+    """
+    return token + r"(?=\s*[,}\]])(?<=[:,\[{]\s{0,32}" + token + ")"
+
+
 def python_literal_to_json(col: Column) -> Column:
     text = col
     for token, json_token in _PY_TO_JSON:
-        text = F.regexp_replace(text, _BEFORE + token + _AFTER, json_token)
+        text = F.when(text.contains(token),
+                      F.regexp_replace(text, _token_pattern(token), json_token)).otherwise(text)
     return text
 
 
