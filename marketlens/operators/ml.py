@@ -125,28 +125,6 @@ def stratified_folds(train: DataFrame, label: str, key: str = KEY, folds: int =
 NEIGHBOUR_SCHEMA = "qid long, qfold int, qlabel int, j int, nid long, nlabel int, dist double"
 
 
-def _top_k_block(q: np.ndarray, qfold: np.ndarray, t: np.ndarray, tid: np.ndarray,
-                 tfold: np.ndarray, k: int, exclude_fold: bool):
-    """Indices of the k nearest training rows per query (ties by smaller id)."""
-    d = np.sqrt(((q[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
-    if exclude_fold:
-        d = np.where(qfold[:, None] == tfold[None, :], np.inf, d)
-    kk = min(k, t.shape[0])
-    out = []
-    for i in range(q.shape[0]):
-        row = d[i]
-        if kk < row.shape[0]:
-            cut = np.partition(row, kk - 1)[kk - 1]
-            cand = np.nonzero(row <= cut)[0]
-        else:
-            cand = np.arange(row.shape[0])
-        order = np.lexsort((tid[cand], row[cand]))[:kk]
-        sel = cand[order]
-        sel = sel[np.isfinite(row[sel])]
-        out.append((sel, row[sel]))
-    return out
-
-
 def _broadcast_search(queries: DataFrame, train: DataFrame, zcols: list[str], label: str,
                       key: str, k: int, exclude_fold: bool) -> DataFrame:
     spark = queries.sparkSession
@@ -158,6 +136,28 @@ def _broadcast_search(queries: DataFrame, train: DataFrame, zcols: list[str], la
     tfold = pdf["fold"].to_numpy(dtype=np.int64) if exclude_fold else np.zeros(len(pdf), np.int64)
     shipped = spark.sparkContext.broadcast((t, tid, tlab, tfold))
 
+    # Everything the tasks run is defined here, so the shipped closure needs only NumPy.
+    def _top_k_block(q: np.ndarray, qfold: np.ndarray, t: np.ndarray, tid: np.ndarray,
+                     tfold: np.ndarray, k: int, exclude_fold: bool):
+        """Indices of the k nearest training rows per query (ties by smaller id)."""
+        d = np.sqrt(((q[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
+        if exclude_fold:
+            d = np.where(qfold[:, None] == tfold[None, :], np.inf, d)
+        kk = min(k, t.shape[0])
+        out = []
+        for i in range(q.shape[0]):
+            row = d[i]
+            if kk < row.shape[0]:
+                cut = np.partition(row, kk - 1)[kk - 1]
+                cand = np.nonzero(row <= cut)[0]
+            else:
+                cand = np.arange(row.shape[0])
+            order = np.lexsort((tid[cand], row[cand]))[:kk]
+            sel = cand[order]
+            sel = sel[np.isfinite(row[sel])]
+            out.append((sel, row[sel]))
+        return out
+
     def search(batches):
         t_, tid_, tlab_, tfold_ = shipped.value
         for b in batches:

@@ -20,14 +20,14 @@ def catalogue_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products.select("product_id", "level1", "level2"), "product_id", "inner")
 
 
-def is_promo(price: Column = F.col("price"), regular: Column = F.col("regular_price")) -> Column:
+def is_promo(price: str = "price", regular: str = "regular_price") -> Column:
     """A line is on promo when sold below the regular price; a NULL price is not promo."""
-    return F.coalesce(price < regular, F.lit(False))
+    return F.coalesce(F.col(price) < F.col(regular), F.lit(False))
 
 
-def line_value(price: Column = F.col("price"), qty: Column = F.col("quantity")) -> Column:
+def line_value(price: str = "price", qty: str = "quantity") -> Column:
     """price x quantity, a NULL price adding 0."""
-    return F.coalesce(price * qty, F.lit(0.0))
+    return F.coalesce(F.col(price) * F.col(qty), F.lit(0.0))
 
 
 def units_by_category(lines: DataFrame) -> DataFrame:
