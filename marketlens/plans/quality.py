@@ -134,3 +134,28 @@ def sample_rows(spark: SparkSession, root: str, n: int = 5, seed: int = 42) -> D
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return pf.distinct_values(read_table(spark, root, "shop_purchases_raw"), "category")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names), used by the tests.
+KEY_UNIQUENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, COUNT(*) AS row_count, "
+    f"COUNT(DISTINCT {k}) AS distinct_keys, COUNT(*) - COUNT({k}) AS null_keys, "
+    f"COUNT(*) = COUNT(DISTINCT {k}) AND COUNT(*) = COUNT({k}) AS is_unique FROM {t}"
+    for t, k in KEYS.items())
+
+ORPHAN_KEY_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}.{fk}' AS relation, {fk} AS orphan_key, COUNT(*) AS child_rows FROM {c} "
+    f"WHERE {fk} IS NOT NULL AND {fk} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL) GROUP BY {fk}"
+    for c, fk, p, pk in RELATIONS)
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT category FROM shop_purchases_raw"
+
+MONTHLY_COUNTS_SQL = """
+WITH d AS (SELECT try_strptime(purchase_date, ['%m-%d-%Y', '%d-%m-%Y', '%m/%d/%Y', '%d/%m/%Y',
+                                               '%Y/%m/%d', '%Y-%m-%d']) AS t
+           FROM shop_purchases_raw),
+     m AS (SELECT CAST(date_trunc('month', t) AS DATE) AS m, COUNT(*) AS n FROM d WHERE t IS NOT NULL GROUP BY 1),
+     s AS (SELECT CAST(generate_series AS DATE) AS m
+           FROM generate_series((SELECT MIN(m) FROM m), (SELECT MAX(m) FROM m), INTERVAL 1 MONTH))
+SELECT last_day(s.m) AS month_end, COALESCE(m.n, 0) AS purchases FROM s LEFT JOIN m USING (m)
+"""

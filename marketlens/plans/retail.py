@@ -50,3 +50,30 @@ def multi_metric_abc(spark: SparkSession, root: str) -> DataFrame:
 
 def abc_xyz_by_product(spark: SparkSession, root: str) -> DataFrame:
     return rt.abc_xyz_by_product(read_table(spark, root, "receipt_lines"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names), used by the tests.
+UNITS_BY_CATEGORY_SQL = """
+SELECT p.level1, SUM(l.quantity) AS units
+FROM receipt_lines l JOIN products p USING (product_id) GROUP BY 1
+"""
+
+UNITS_BY_SUBCATEGORY_SQL = """
+SELECT p.level1, p.level2, SUM(l.quantity) AS units
+FROM receipt_lines l JOIN products p USING (product_id) WHERE p.level2 IS NOT NULL GROUP BY 1, 2
+"""
+
+MARGIN_BY_CATEGORY_SQL = """
+WITH s AS (
+  SELECT p.level1,
+         COALESCE(SUM(CASE WHEN price IS NOT NULL AND cost_price IS NOT NULL
+                           THEN (price - cost_price) * quantity END), 0) AS margin,
+         COALESCE(SUM(price * quantity), 0) AS revenue
+  FROM receipt_lines l JOIN products p USING (product_id) GROUP BY 1)
+SELECT level1, margin, revenue, CASE WHEN revenue <> 0 THEN 100 * margin / revenue END AS margin_pct FROM s
+"""
+
+TOP_CATEGORY_SQL = """
+SELECT p.level1, SUM(l.quantity) AS units
+FROM receipt_lines l JOIN products p USING (product_id) GROUP BY 1 ORDER BY units DESC, level1 LIMIT 1
+"""
