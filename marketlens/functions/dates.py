@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,20 @@ from pyspark.sql import functions as F
 DATE_FORMATS = ("MM-dd-yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "dd/MM/yyyy", "yyyy/MM/dd", "yyyy-MM-dd")
 
 
+def _shape(fmt: str) -> str:
+    """A regex for the text shape of a numeric date pattern: 'MM-dd-yyyy' -> \\d{2}-\\d{2}-\\d{4}."""
+    return "^" + re.sub(r"([yMdHms])\1*", lambda m: r"\d{%d}" % len(m.group(0)),
+                        re.escape(fmt).replace("\\-", "-")) + "$"
+
+
 def parse_date_multi(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Parse text by the first matching format into a zone-less timestamp; else NULL."""
-    parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats])
+    """Parse text by the first matching format into a zone-less timestamp; else NULL.
+
+    A format is only tried on text of its shape (digits where the pattern has fields),
+    which skips the costly failing parses; the calendar check is the parser's own.
+    """
+    parsed = F.coalesce(*[F.when(col.rlike(_shape(fmt)), F.try_to_timestamp(col, F.lit(fmt)))
+                          for fmt in formats])
     return parsed.cast("timestamp_ntz")
 
 
