@@ -160,19 +160,27 @@ def _broadcast_search(queries: DataFrame, train: DataFrame, zcols: list[str], la
 
     def search(batches):
         t_, tid_, tlab_, tfold_ = shipped.value
+        names = ["qid", "qfold", "qlabel", "j", "nid", "nlabel", "dist"]
         for b in batches:
             q = b[zcols].to_numpy(dtype=np.float64)
+            qid = b[key].to_numpy(dtype=np.int64)
+            qlab = b[label].to_numpy(dtype=np.int64)
             qfold = b["fold"].to_numpy(dtype=np.int64) if exclude_fold else np.zeros(len(b), np.int64)
-            rows = []
+            parts = {n: [] for n in names}
             for start in range(0, len(b), 64):
                 found = _top_k_block(q[start:start + 64], qfold[start:start + 64], t_, tid_,
                                      tfold_, k, exclude_fold)
                 for off, (sel, dist) in enumerate(found):
-                    i = start + off
-                    for j, (s, dd) in enumerate(zip(sel, dist), start=1):
-                        rows.append((int(b[key].iat[i]), int(qfold[i]), int(b[label].iat[i]), j,
-                                     int(tid_[s]), int(tlab_[s]), float(dd)))
-            yield pd.DataFrame(rows, columns=["qid", "qfold", "qlabel", "j", "nid", "nlabel", "dist"])
+                    i, m = start + off, len(sel)
+                    parts["qid"].append(np.full(m, qid[i]))
+                    parts["qfold"].append(np.full(m, qfold[i], dtype=np.int32))
+                    parts["qlabel"].append(np.full(m, qlab[i], dtype=np.int32))
+                    parts["j"].append(np.arange(1, m + 1, dtype=np.int32))
+                    parts["nid"].append(tid_[sel])
+                    parts["nlabel"].append(tlab_[sel].astype(np.int32))
+                    parts["dist"].append(dist)
+            if parts["qid"]:
+                yield pd.DataFrame({n: np.concatenate(parts[n]) for n in names})
 
     qcols = [key, label, "fold"] if exclude_fold else [key, label]
     return queries.select(*qcols, *zcols).mapInPandas(search, NEIGHBOUR_SCHEMA)
