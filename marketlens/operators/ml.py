@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import exact_quantiles, global_rank, ntile_bucket
+from marketlens.session import shuffle_partitions
 
 FEATURES = ("age", "income", "purchases_cnt", "time_on_site")
 TARGET = "purchase_amount"
@@ -183,7 +184,9 @@ def _broadcast_search(queries: DataFrame, train: DataFrame, zcols: list[str], la
                 yield pd.DataFrame({n: np.concatenate(parts[n]) for n in names})
 
     qcols = [key, label, "fold"] if exclude_fold else [key, label]
-    return queries.select(*qcols, *zcols).mapInPandas(search, NEIGHBOUR_SCHEMA)
+    # Spread the queries over all task slots (AQE would coalesce a small input into one).
+    spread = queries.select(*qcols, *zcols).repartition(shuffle_partitions(spark))
+    return spread.mapInPandas(search, NEIGHBOUR_SCHEMA)
 
 
 def _cell_of(zcols: list[str], lo: dict, h: dict) -> list[Column]:
