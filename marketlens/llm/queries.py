@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, packing, quality_rules, simhash
+from marketlens.llm import (hamming_search, language_id, license_scan, line_dedup, mixing, packing,
+                            quality_rules, simhash)
 from marketlens.llm.common import stored
 from marketlens.session import join_path
 
@@ -47,3 +48,38 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(read(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
                          .alias("fingerprint"), "component_id")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices per document, with the labels they stand for."""
+    scans = license_scan.scan_licenses(read(spark, root, "documents"))
+    exact = F.filter("spans", lambda span: span["exact"])
+    starts = F.transform(exact, lambda span: span["first_word"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(
+        F.transform(spans, lambda span: span["label"]))), ",")
+    return scans.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda span: span["similarity"])),
+                   F.lit(0.0)).alias("score"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is held out from training."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.filter(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def nearest_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest binary codes of every fiftieth embedding, among all embeddings."""
+    return hamming_search.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with the text that is left when each repeated line stays only once."""
+    return line_dedup.without_repeated_lines(
+        read(spark, root, "documents").select("doc_id", "text"))
