@@ -26,17 +26,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")
 
 
-def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition under which NULL keys meet each other."""
-    condition = F.lit(True)
-    for key in keys:
-        condition = condition & left[key].eqNullSafe(right[key])
-    return condition
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column,
-                salts: int = 16) -> DataFrame:
-    """Attach one row per ``key`` of ``groups`` to all rows of that key (inner, NULL = NULL).
+                how: str = "inner", salts: int = 16) -> DataFrame:
+    """Attach one row per ``key`` of ``groups`` to all rows of that key (NULL meets NULL).
 
     One key may hold a large share of the rows: each key is repeated once per salt, and the
     rows of a key are dealt over the salts by the hash of ``spread``.
@@ -45,7 +37,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: Column,
     right = (groups.withColumnRenamed(key, "_key")
              .withColumn("_salt_of", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     matched = left[key].eqNullSafe(right["_key"]) & (left["_salt"] == right["_salt_of"])
-    return left.join(right, matched).drop("_salt", "_salt_of", "_key")
+    return left.join(right, matched, how).drop("_salt", "_salt_of", "_key")
 
 
 def running_total(rows: DataFrame, group: str, value: str, order: list[str],

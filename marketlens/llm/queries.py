@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (hamming_search, language_id, license_scan, line_dedup, mixing, packing,
-                            quality_rules, simhash)
+from marketlens.llm import (hamming_search, html_extract, language_id, license_scan,
+                            line_dedup, mixing, packing, quality_rules, simhash)
+from marketlens.llm import personal_data as personal_data_spans
 from marketlens.llm.common import stored
 from marketlens.session import join_path
 
@@ -83,3 +84,22 @@ def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with the text that is left when each repeated line stays only once."""
     return line_dedup.without_repeated_lines(
         read(spark, root, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data per document: counts and places of strict formats, and all places."""
+    found = personal_data_spans.find_personal_data(read(spark, root, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(
+        ":", span["kind"], span["start"], span["end"])), ",")
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data_spans.STRICT]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page, one block per line."""
+    texts = html_extract.main_texts(read(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
