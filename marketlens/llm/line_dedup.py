@@ -21,7 +21,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import join_groups, stored
 from marketlens.llm.components import connected_components
 
 MIN_WORDS = 5
@@ -37,7 +37,8 @@ PASSAGE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]" % (MIN_
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """doc_id, line_no, line and line_id of all passages."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    # The outer forms of explode spare a filter that would split every text twice.
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("line_no", "line"))
     return lines.filter(F.col("line").rlike(PASSAGE)).withColumn("line_id", F.xxhash64("line"))
 
 
@@ -52,7 +53,7 @@ def signatures(lines: DataFrame) -> DataFrame:
     """
     draws = random.Random(11)
     orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
-    parts = lines.select("line_id", F.explode(shingles(F.col("line"))).alias("shingle"))
+    parts = lines.select("line_id", F.explode_outer(shingles(F.col("line"))).alias("shingle"))
     return parts.select("line_id", F.hash("shingle").alias("h")).groupBy("line_id").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
 
@@ -74,15 +75,14 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have at least the wanted Jaccard similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
-                   .dropDuplicates(["line_id"]))
-    both = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-            .select("a", "b", F.array_distinct(shingles(F.col("line_a"))).alias("set_a"),
-                    F.array_distinct(shingles(F.col("line_b"))).alias("set_b")))
+    texts = (lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
+             .dropDuplicates(["line_id"]))
+    sets = stored(texts.select("line_id", F.array_distinct(F.transform(
+        shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))).alias("set")))
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.withColumn("shared", shared)
-            .filter(F.col("shared") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("shared")))
-            .select("a", "b"))
+    return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * (
+        F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     linked = stored(linked.filter("places > 1 OR root IS NOT NULL").select(
         "line_id", "first", F.coalesce("root", "line_id").alias("root")))
     kept = linked.groupBy("root").agg(F.min("first").alias("kept"))
-    return (places.join(linked.join(kept, "root").select("line_id", "kept"), "line_id")
+    kept = stored(linked.join(kept, "root").select("line_id", "kept"))
+    return (join_groups(places, kept, "line_id", F.struct("doc_id", "line_no"), salts=8)
             .filter(F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no"))
 
 
