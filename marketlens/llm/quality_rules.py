@@ -117,7 +117,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rows = with_rule_failures(with_text_statistics(
-        docs.select(F.struct("*").alias("_row"), "source", "text"))).drop("text")
-    return judge(rows, stored(host_rates(rows))).filter("kept").select("_row.*")
+    """The documents that pass, with all their columns.
+
+    They are written once with their statistics, which would else be computed for the hosts
+    and again for the verdicts.
+    """
+    rows = stored(with_rule_failures(with_text_statistics(
+        docs.select(F.struct("*").alias("_row"), "source", "text"))).drop("text"))
+    return judge(rows, host_rates(rows)).filter("kept").select("_row.*")
