@@ -24,7 +24,7 @@ def parse_date_multi(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Co
     A format is only tried on text of its shape (digits where the pattern has fields),
     which skips the costly failing parses; the calendar check is the parser's own.
     """
-    parsed = F.coalesce(*[F.when(col.rlike(_shape(fmt)), F.try_to_timestamp(col, F.lit(fmt)))
+    parsed = F.coalesce(*[F.when(col.rlike(_shape(fmt)), F.try_to_date(col, fmt))
                           for fmt in formats])
     return parsed.cast("timestamp_ntz")
 
@@ -32,8 +32,7 @@ def parse_date_multi(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Co
 def parse_timestamp_micros(col: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to six digits."""
     ok = col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
-    parsed = F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-    return F.when(ok, parsed).cast("timestamp_ntz")
+    return F.when(ok, col.try_cast("timestamp_ntz"))
 
 
 def month_start(col: Column) -> Column:

@@ -36,7 +36,3 @@ def exact_median(col: Column) -> Column:
 def collect_stats(df: DataFrame, *aggs: Column) -> Row:
     """Run one aggregate over ``df`` and return its single row."""
     return df.agg(*aggs).first()
-
-
-def lit_or_null(value, dtype: str) -> Column:
-    return F.lit(value).cast(dtype)

@@ -128,10 +128,3 @@ def check_report(raw: DataFrame, flat: DataFrame, typed: DataFrame, as_of: str)
         out = out.unionByName(p)
     return out.select("check", F.col("v").cast("long").alias("value"),
                       (F.col("check").isin("rows", "columns") | (F.col("v") == 0)).alias("ok"))
-
-
-def in_date_range(typed: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows whose created_at lies in [start 00:00, end 00:00)."""
-    ts = F.col("created_at")
-    return typed.where((ts >= F.lit(str(start)).cast("timestamp_ntz"))
-                       & (ts < F.lit(str(end)).cast("timestamp_ntz")))

@@ -94,12 +94,3 @@ def stored_purchases(users_raw: DataFrame, purchases_raw: DataFrame,
     known = cleaned.join(_known_user_ids(users_raw), "user_id", "left_semi")
     return known.dropDuplicates(["id"]).select(
         "id", "user_id", "purchase_date", "amount", "category")
-
-
-def quarantined_purchases(users_raw: DataFrame, purchases_raw: DataFrame,
-                          as_of: dt.datetime | str) -> DataFrame:
-    """Cleaned purchases whose user_id has no user row (one per id)."""
-    cleaned = clean_purchases(purchases_raw, as_of)
-    orphans = cleaned.join(_known_user_ids(users_raw), "user_id", "left_anti")
-    return orphans.dropDuplicates(["id"]).select(
-        "id", "user_id", "purchase_date", "amount", "category")

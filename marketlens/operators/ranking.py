@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import shuffle_partitions
+from marketlens.session import materialize, shuffle_partitions
 
 _PID = "_part"
 
@@ -29,7 +29,10 @@ def global_rank(df: DataFrame, order: list[Column], value: str | None = None,
     must be a total order: end it with a unique key.
     """
     n_parts = partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n_parts, *order).withColumn(_PID, F.spark_partition_id())
+    # Written once: each range shuffle draws its own boundaries, and the offsets below must
+    # fit the very partitions that are ranked.
+    ranged = materialize(df.repartitionByRange(n_parts, *order)
+                         .withColumn(_PID, F.spark_partition_id()))
 
     local_w = Window.partitionBy(_PID).orderBy(*order)
     local = ranged.withColumn("_local_rank", F.row_number().over(local_w))

@@ -84,10 +84,10 @@ def daily_run(spark: SparkSession, raw: DataFrame, start: str, end: str, out_roo
 
     Writes ``checks`` (warn-only report), upserts ``store`` and replaces ``daily_metrics``.
     """
-    flat = at.flatten_attempts(raw)
     parsed = parse_timestamp_micros(F.col("created_at"))
-    flat = flat.where((parsed >= F.lit(start).cast("timestamp_ntz"))
-                      & (parsed < F.lit(end).cast("timestamp_ntz")))
+    raw = raw.where((parsed >= F.lit(start).cast("timestamp_ntz"))
+                    & (parsed < F.lit(end).cast("timestamp_ntz")))
+    flat = at.flatten_attempts(raw)
     typed = materialize(at.typed_attempts(flat))
     report = at.check_report(raw, flat, typed,
                              as_of or str(spark.sql("select localtimestamp()").first()[0]))

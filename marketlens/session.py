@@ -28,13 +28,6 @@ def build_session(app_name: str = "marketlens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the operators rely on to an existing session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism; operators size range partitioning with it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

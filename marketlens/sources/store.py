@@ -25,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath)
 
@@ -47,7 +47,7 @@ class SnapshotStore:
         done = []
         for name in _children(self.spark, self.root):
             if name.startswith("v") and name[1:].isdigit() and \
-                    _exists(self.spark, join_path(self.root, name, "_SUCCESS")):
+                    path_exists(self.spark, join_path(self.root, name, "_SUCCESS")):
                 done.append(int(name[1:]))
         return sorted(done)
 
@@ -77,7 +77,10 @@ class SnapshotStore:
         self.ensure()
         kept = self.read().join(updates.select(self.key), self.key, "left_anti")
         merged = kept.unionByName(updates)
-        version = (self.versions() or [0])[-1] + 1
+        # A write that failed leaves its folder behind; its number is not used again.
+        taken = [int(name[1:]) for name in _children(self.spark, self.root)
+                 if name.startswith("v") and name[1:].isdigit()]
+        version = max(taken, default=0) + 1
         target = join_path(self.root, f"v{version:06d}")
         merged.write.mode("errorifexists").parquet(target)
         return target

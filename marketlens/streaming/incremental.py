@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import join_path
+from marketlens.sources.store import path_exists
 
 PART = "part_date"
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    """The table so far, or None before the first batch; any other read error stops the batch."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def _on_dates(dates: list):
