@@ -1,13 +1,17 @@
 """Fuzzy removal of repeated lines: of all lines that say nearly the same, one stays.
 
 A line is the set of its character shingles: the twelve characters from each word start on,
-across word ends; in scripts without spaces, from each character on. MinHash signatures of the sets are
-cut into bands; lines that agree in a band may be similar. In each such bucket the two lines
-with the smallest and largest id are compared with all others by exact Jaccard similarity,
-so a bucket costs as many comparisons as it has lines, and its links still join it up.
-Linked lines form components, and the first occurrence of a component, by doc_id and line
-number, is the one that stays. Equal lines share one id, so a line that stands in many
-documents is compared once.
+across word ends; in scripts without spaces, from each character on. MinHash signatures of the
+sets are cut into bands; lines that agree in a band may be similar. At a similarity of 0.8,
+twelve bands of three values miss one pair in 5,000, and fewer above.
+
+In each bucket of a band, the two lines with the smallest and largest id are compared with all
+others by exact Jaccard similarity, and the links are followed to components. That settles a
+bucket of near copies in as many comparisons as it has lines. Where a bucket still holds
+several components, lines of different ones are compared if they share one of their rarest
+shingles: of two sets at the wanted similarity, each has a common element among its rarest
+fifth, so no link is lost. Equal lines share one id, so a line that stands in many documents is
+compared once. Of each component, the first occurrence by doc_id and line number stays.
 
 Lines of fewer than five words (headings, list marks, short replies) are left alone. NULL
 text has no lines. Documents that lose all their lines are dropped; those that had none stay.
@@ -26,7 +30,7 @@ from marketlens.llm.components import connected_components
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 12, 3
 #: Thai, Japanese and Chinese characters, between which no spaces stand.
 UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
 SHINGLE = (r"(?s)(?=([^\x20\x09-\x0D].{0,11}))"
@@ -46,50 +50,86 @@ def shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def signatures(lines: DataFrame) -> DataFrame:
-    """One row per distinct line: line_id and its MinHash values m0, m1, ...
+def band_keys(lines: DataFrame) -> DataFrame:
+    """One row per distinct line and band: line_id and band, a hash of some MinHash values.
 
     XOR with a constant reorders the shingle hashes, so each constant gives one MinHash.
     """
     draws = random.Random(11)
     orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
     parts = lines.select("line_id", F.explode_outer(shingles(F.col("line"))).alias("shingle"))
-    return parts.select("line_id", F.hash("shingle").alias("h")).groupBy("line_id").agg(*[
+    signed = parts.select("line_id", F.hash("shingle").alias("h")).groupBy("line_id").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
-
-
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line ids that share a band; all lines of a bucket with its two ends."""
     keys = [F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
             for band in range(BANDS)]
-    bands = signed.select("line_id", F.explode(F.array(*keys)).alias("band"))
-    buckets = stored(bands.groupBy("band").agg(
-        F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-        F.count(F.lit(1)).alias("lines")).filter("low < high"))
-    inner = bands.join(buckets.filter("lines > 2"), "band").filter("low < line_id AND line_id < high")
-    ends = F.explode(F.array("low", "high"))
-    return (buckets.select(F.col("low").alias("a"), F.col("high").alias("b"))
-            .union(inner.select(ends.alias("a"), F.col("line_id").alias("b"))).distinct())
-
-
-def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets have at least the wanted Jaccard similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = (lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
+    return stored(signed.select("line_id", F.array(*keys).alias("bands"))).select(
+        "line_id", F.explode("bands").alias("band"))
+
+
+def bucket_members(keys: DataFrame) -> DataFrame:
+    """Lines that share a band with others: band, line_id, and the ends low and high."""
+    buckets = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
+    return keys.join(stored(buckets.filter("low < high")), "band")
+
+
+def shingle_sets(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """line_id and set (hashed shingles) of the lines in buckets."""
+    texts = (lines.select("line_id", "line").join(members.select("line_id").distinct(), "line_id", "left_semi")
              .dropDuplicates(["line_id"]))
-    sets = stored(texts.select("line_id", F.array_distinct(F.transform(
-        shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))).alias("set")))
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return texts.select("line_id", F.array_distinct(F.transform(
+        shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))).alias("set"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
+    both = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * (
         F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """line_id and seed: so many of a line's rarest shingles that similar lines share one."""
+    parts = sets.select("line_id", F.explode("set").alias("seed"))
+    uses = parts.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = parts.join(uses, "seed").groupBy("line_id").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "seed"))).alias("seeds"))
+    enough = F.size("seeds") - F.ceil(SIMILARITY * F.size("seeds") - 1e-6) + 1
+    return ranked.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))["seed"]).alias("seed"))
+
+
+def pairs_between_components(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket that are not linked yet and share one of their rarest shingles."""
+    placed = members.join(roots, F.col("line_id") == F.col("node"), "left").select(
+        "band", "line_id", F.coalesce("root", "line_id").alias("root"))
+    # Two lines alone in a bucket are its ends, which have been compared.
+    mixed = placed.groupBy("band").agg(
+        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("lines"))
+    mixed = mixed.filter("first < last AND lines > 2").select("band")
+    open_ones = stored(placed.join(mixed, "band", "left_semi"))
+    seeds = rarest_shingles(sets.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
+    seeded = stored(open_ones.join(seeds, "line_id"))
+    left, right = (seeded.select("band", "seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
+                   for name in "ab")
+    return left.join(right, ["band", "seed"]).filter("a < b AND root_a <> root_b").select("a", "b")
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """node (a line_id that has similar lines) and root (the smallest id of its component)."""
+    members = stored(bucket_members(band_keys(lines)))
+    sets = stored(shingle_sets(members, lines))
+    ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("line_id").alias("b"))
+    links = stored(similar_pairs(ends.filter("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets))
+    roots = connected_components(links)
+    return connected_components(links.union(similar_pairs(
+        pairs_between_components(members, roots, sets), sets)))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Occurrences of lines to remove: doc_id and line_no."""
     lines = lines_of(docs)
-    pairs = stored(candidate_pairs(stored(signatures(lines))))
-    roots = connected_components(similar_pairs(pairs, lines))
+    roots = similar_lines(lines)
     places = stored(lines.select("line_id", "doc_id", "line_no"))
     firsts = places.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("places"))

@@ -115,6 +115,36 @@ def test_one_of_similar_lines_stays(spark):
     assert texts == {0: f"{line}\nshort one\n{other}", 1: f"{prose(4)}\nshort one", 3: None}
 
 
+def test_similar_lines_equal_a_full_comparison(spark):
+    draws = random.Random(8)
+    lines = []
+    for family in range(12):
+        words = prose(family, 60).split()
+        for _ in range(25):
+            changed = list(words)
+            for at in draws.sample(range(60), draws.choice([1, 3, 5, 8])):
+                changed[at] = prose(draws.random(), 1)
+            lines.append(" ".join(changed))
+    table = spark.createDataFrame([(line,) for line in set(lines)], "line string").select(
+        "line", F.xxhash64("line").alias("line_id"))
+    sets = {row.line_id: {row.line[at:at + 12] for at in range(len(row.line)) if at == 0 or row.line[at - 1] == " "}
+            for row in table.collect()}
+    roots = {i: i for i in sets}
+
+    def root(i):
+        return i if roots[i] == i else root(roots[i])
+
+    linked = set()
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                linked |= {a, b}
+                low, high = sorted((root(a), root(b)))
+                roots[high] = low
+    found = dict(map(tuple, line_dedup.similar_lines(table).collect()))
+    assert found == {i: root(i) for i in linked} and len(set(found.values())) > 5
+
+
 def test_licenses_with_errors():
     text = "Licensd under the GNU General Public Licence, version 3. Under the MIT License!"
     count, spans = license_scan.scan_text(text, license_scan.PHRASES, license_scan.NOTICES)
