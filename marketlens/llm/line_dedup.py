@@ -34,7 +34,8 @@ BANDS, ROWS = 12, 3
 #: Thai, Japanese and Chinese characters, between which no spaces stand.
 UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
 SHINGLE = (r"(?s)(?=([^\x20\x09-\x0D].{0,11}))"
-           rf"(?:[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)")
+           # The first range holds most letters and is quick to test.
+           rf"(?:[!-\u0DFF]++[^\x20\x09-\x0D{UNSPACED}]*+|[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)")
 #: A line counts as a passage from this many words on.
 PASSAGE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
 
