@@ -7,7 +7,6 @@ neighbour search runs inside tasks over partitions of the query rows.
 
 from __future__ import annotations
 
-import itertools
 from fractions import Fraction
 
 import numpy as np
@@ -21,8 +20,10 @@ from marketlens.session import shuffle_partitions
 FEATURES = ("age", "income", "purchases_cnt", "time_on_site")
 TARGET = "purchase_amount"
 KEY = "sample_id"
-# Largest training set (bytes of its numeric matrix) shipped whole to every task.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Labelled rows the neighbour classifier learns from, at most about this many.
+MAX_TRAINING_ROWS = 200_000
+# Distances a task computes at once (8 bytes each).
+BLOCK_CELLS = 1 << 22
 
 
 def label_above_median(df: DataFrame, col: str = TARGET, out: str = "is_active") -> DataFrame:
@@ -126,155 +127,60 @@ def stratified_folds(train: DataFrame, label: str, key: str = KEY, folds: int =
 NEIGHBOUR_SCHEMA = "qid long, qfold int, qlabel int, j int, nid long, nlabel int, dist double"
 
 
-def _broadcast_search(queries: DataFrame, train: DataFrame, zcols: list[str], label: str,
-                      key: str, k: int, exclude_fold: bool) -> DataFrame:
-    spark = queries.sparkSession
-    cols = [key, label, "fold"] if exclude_fold else [key, label]
-    pdf = train.select(*cols, *zcols).toPandas()
-    t = pdf[zcols].to_numpy(dtype=np.float64)
-    tid = pdf[key].to_numpy(dtype=np.int64)
-    tlab = pdf[label].to_numpy(dtype=np.int64)
-    tfold = pdf["fold"].to_numpy(dtype=np.int64) if exclude_fold else np.zeros(len(pdf), np.int64)
-    shipped = spark.sparkContext.broadcast((t, tid, tlab, tfold))
-
-    # Everything the tasks run is defined here, so the shipped closure needs only NumPy.
-    def _top_k_block(q: np.ndarray, qfold: np.ndarray, t: np.ndarray, tid: np.ndarray,
-                     tfold: np.ndarray, k: int, exclude_fold: bool):
-        """Indices of the k nearest training rows per query (ties by smaller id)."""
-        d = np.sqrt(((q[:, None, :] - t[None, :, :]) ** 2).sum(axis=2))
-        if exclude_fold:
-            d = np.where(qfold[:, None] == tfold[None, :], np.inf, d)
-        kk = min(k, t.shape[0])
-        out = []
-        for i in range(q.shape[0]):
-            row = d[i]
-            if kk < row.shape[0]:
-                cut = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= cut)[0]
-            else:
-                cand = np.arange(row.shape[0])
-            order = np.lexsort((tid[cand], row[cand]))[:kk]
-            sel = cand[order]
-            sel = sel[np.isfinite(row[sel])]
-            out.append((sel, row[sel]))
-        return out
-
-    def search(batches):
-        t_, tid_, tlab_, tfold_ = shipped.value
-        names = ["qid", "qfold", "qlabel", "j", "nid", "nlabel", "dist"]
-        for b in batches:
-            q = b[zcols].to_numpy(dtype=np.float64)
-            qid = b[key].to_numpy(dtype=np.int64)
-            qlab = b[label].to_numpy(dtype=np.int64)
-            qfold = b["fold"].to_numpy(dtype=np.int64) if exclude_fold else np.zeros(len(b), np.int64)
-            parts = {n: [] for n in names}
-            for start in range(0, len(b), 64):
-                found = _top_k_block(q[start:start + 64], qfold[start:start + 64], t_, tid_,
-                                     tfold_, k, exclude_fold)
-                for off, (sel, dist) in enumerate(found):
-                    i, m = start + off, len(sel)
-                    parts["qid"].append(np.full(m, qid[i]))
-                    parts["qfold"].append(np.full(m, qfold[i], dtype=np.int32))
-                    parts["qlabel"].append(np.full(m, qlab[i], dtype=np.int32))
-                    parts["j"].append(np.arange(1, m + 1, dtype=np.int32))
-                    parts["nid"].append(tid_[sel])
-                    parts["nlabel"].append(tlab_[sel].astype(np.int32))
-                    parts["dist"].append(dist)
-            if parts["qid"]:
-                yield pd.DataFrame({n: np.concatenate(parts[n]) for n in names})
-
-    qcols = [key, label, "fold"] if exclude_fold else [key, label]
-    # Spread the queries over all task slots (AQE would coalesce a small input into one).
-    spread = queries.select(*qcols, *zcols).repartition(shuffle_partitions(spark))
-    return spread.mapInPandas(search, NEIGHBOUR_SCHEMA)
-
-
-def _cell_of(zcols: list[str], lo: dict, h: dict) -> list[Column]:
-    return [F.floor((F.col(c) - F.lit(lo[c])) / F.lit(h[c])).cast("long") for c in zcols]
-
-
-def _grid_search(queries: DataFrame, train: DataFrame, zcols: list[str], label: str, key: str,
-                 k: int, exclude_fold: bool, exact: bool, per_cell: int = 8,
-                 max_ring: int = 6) -> DataFrame:
-    """Neighbour search by an equi-join on grid cells, expanding rings until exact.
-
-    Training rows are hashed to cells of a regular grid; each query probes the cells
-    within ``ring`` steps of its own. A query is settled when its k-th distance is no
-    larger than the distance to the edge of the probed block (so no closer row can lie
-    outside it); unsettled queries probe a wider ring. With ``exact=False`` one ring is
-    probed and the best candidates found are kept.
-    """
-    d = len(zcols)
-    n = train.count()
-    bounds = train.agg(*[F.min(c).alias(f"{c}__lo") for c in zcols],
-                       *[F.max(c).alias(f"{c}__hi") for c in zcols]).first()
-    cells = max(1, int((max(n, 1) / per_cell) ** (1.0 / d)))
-    lo = {c: bounds[f"{c}__lo"] for c in zcols}
-    hi = {c: bounds[f"{c}__hi"] for c in zcols}
-    h = {c: ((hi[c] - lo[c]) / cells) or 1.0 for c in zcols}
-    tcols = [key, label] + (["fold"] if exclude_fold else [])
-    tr = train.select(*[F.col(c).alias(f"t_{c}") for c in tcols + zcols],
-                      F.array(*_cell_of(zcols, lo, h)).alias("cell"))
-    qcols = [key, label] + (["fold"] if exclude_fold else [])
-    pending = queries.select(*qcols, *zcols).withColumn(
-        "qcell", F.array(*_cell_of(zcols, lo, h)))
-    settled = None
-    ring = 1
-    while True:
-        offsets = [list(o) for o in itertools.product(range(-ring, ring + 1), repeat=d)]
-        probe = pending.withColumn("off", F.explode(F.array(*[F.array(*[F.lit(x) for x in o])
-                                                              for o in offsets])))
-        probe = probe.withColumn("cell", F.zip_with("qcell", "off", lambda a, b: a + b)).drop("off")
-        pairs = probe.join(tr, "cell")
-        if exclude_fold:
-            pairs = pairs.where(F.col("fold") != F.col("t_fold"))
-        dist = F.sqrt(sum(((F.col(c) - F.col(f"t_{c}")) ** 2 for c in zcols), F.lit(0.0)))
-        pairs = pairs.withColumn("dist", dist)
-        w = Window.partitionBy(key).orderBy(F.col("dist").asc(), F.col(f"t_{key}").asc())
-        top = pairs.withColumn("j", F.row_number().over(w)).where(F.col("j") <= k)
-        # Distance from the query to the nearest face of the probed block; a face at or
-        # beyond the data range in a dimension hides no rows and does not count.
-        margins = []
-        for i, c in enumerate(zcols):
-            cell = F.col("qcell")[i]
-            low_face = F.lit(lo[c]) + (cell - ring) * F.lit(h[c])
-            high_face = F.lit(lo[c]) + (cell + ring + 1) * F.lit(h[c])
-            margins.append(F.when(low_face <= F.lit(lo[c]), F.lit(float("inf")))
-                           .otherwise(F.col(c) - low_face))
-            margins.append(F.when(high_face > F.lit(hi[c]), F.lit(float("inf")))
-                           .otherwise(high_face - F.col(c)))
-        radius = F.least(*margins)
-        stats = top.groupBy(key).agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kth"))
-        judged = pending.join(stats, key, "left").withColumn(
-            "_ok", F.lit(not exact) | ((F.col("_found") >= k) & (F.col("_kth") <= radius))
-            | (F.lit(ring) >= F.lit(cells)))
-        judged = judged.checkpoint(eager=True)
-        done_keys = judged.where("_ok").select(key)
-        result = top.join(done_keys, key, "left_semi").select(
-            F.col(key).alias("qid"),
-            (F.col("fold") if exclude_fold else F.lit(0)).cast("int").alias("qfold"),
-            F.col(label).cast("int").alias("qlabel"), F.col("j").cast("int"),
-            F.col(f"t_{key}").alias("nid"), F.col(f"t_{label}").cast("int").alias("nlabel"), "dist")
-        settled = result if settled is None else settled.unionByName(result)
-        pending = judged.where(~F.col("_ok")).select(*qcols, *zcols, "qcell")
-        if pending.isEmpty() or ring >= max(max_ring, cells):
-            return settled
-        ring = min(ring * 2, cells)
+def training_rows(train: DataFrame, key: str = KEY, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """All labelled rows, or about ``max_rows`` of them, picked by a hash of their key."""
+    rows = train.count()
+    if rows <= max_rows:
+        return train
+    return train.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * max_rows / rows))
 
 
 def nearest_neighbours(queries: DataFrame, train: DataFrame, zcols: list[str], label: str,
                        k: int, key: str = KEY, exclude_fold: bool = False,
-                       exact: bool = True) -> DataFrame:
+                       max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """The k nearest training rows of every query row (Euclidean, ties by smaller key).
 
-    A training matrix under ``BROADCAST_LIMIT_BYTES`` is shipped once to every task and
-    searched with NumPy; a larger one, or ``exact=False``, uses the grid join.
+    The classifier learns from at most about ``max_training_rows`` labelled rows, so each task
+    holds them all and every query is answered in full, however the data is distributed.
+    With ``exclude_fold`` a query's neighbours come from the other folds only.
     """
-    n = train.count()
-    size = n * (len(zcols) + 3) * 8
-    if exact and size <= BROADCAST_LIMIT_BYTES:
-        return _broadcast_search(queries, train, zcols, label, key, k, exclude_fold)
-    return _grid_search(queries, train, zcols, label, key, k, exclude_fold, exact)
+    own = [key, label, "fold"] if exclude_fold else [key, label]
+    known = training_rows(train, key, max_training_rows).select(*own, *zcols).toPandas().sort_values(key)
+    fold_of = lambda rows: (rows["fold"] if exclude_fold else rows[key] * 0).to_numpy(np.int64)
+    shipped = queries.sparkSession.sparkContext.broadcast((
+        known[zcols].to_numpy(np.float64).T.copy(), known[key].to_numpy(np.int64),
+        known[label].to_numpy(np.int64), fold_of(known)))
+    block_cells = BLOCK_CELLS
+
+    def search(batches):
+        features, ids, labels, folds = shipped.value
+        block = max(1, block_cells // max(len(ids), 1))
+        for batch in batches:
+            for at in range(0, len(batch), block):
+                rows = batch.iloc[at:at + block]
+                squares = np.zeros((len(rows), len(ids)))
+                for name, values in zip(zcols, features):
+                    squares += (rows[name].to_numpy(np.float64)[:, None] - values) ** 2
+                own_folds = fold_of(rows)
+                if exclude_fold:
+                    squares[own_folds[:, None] == folds] = np.inf
+                distances = np.sqrt(squares)
+                found = []
+                for i, row in enumerate(distances):
+                    last = np.partition(row, k - 1)[k - 1] if k < len(row) else np.inf
+                    near = np.flatnonzero((row <= last) & np.isfinite(row))
+                    # Training rows stand in key order, so a stable sort settles ties.
+                    near = near[np.argsort(row[near], kind="stable")][:k]
+                    found.append((np.full(len(near), i), np.arange(1, len(near) + 1), near))
+                i, j, near = (np.concatenate(part) for part in zip(*found))
+                yield pd.DataFrame({
+                    "qid": rows[key].to_numpy(np.int64)[i], "qfold": own_folds[i],
+                    "qlabel": rows[label].to_numpy(np.int64)[i], "j": j, "nid": ids[near],
+                    "nlabel": labels[near], "dist": distances[i, near]})
+
+    # Spread the queries over all task slots (AQE would coalesce a small input into one).
+    spread = queries.select(*own, *zcols).repartition(shuffle_partitions(queries.sparkSession))
+    return spread.mapInPandas(search, NEIGHBOUR_SCHEMA)
 
 
 def vote(neighbours: DataFrame, labels=(0, 1), max_k: int | None = None) -> DataFrame:
@@ -317,4 +223,4 @@ def confusion_matrix(pred: DataFrame, labels=(0, 1)) -> DataFrame:
 
 __all__ = ["label_above_median", "train_test_split", "fit_linear_regression", "predict",
            "regression_metrics", "feature_trends", "scaler_stats", "standard_scale",
-           "stratified_folds", "nearest_neighbours", "vote", "choose_k", "confusion_matrix"]
+           "stratified_folds", "training_rows", "nearest_neighbours", "vote", "choose_k", "confusion_matrix"]

@@ -183,14 +183,22 @@ def test_knn_search_matches_brute_force(spark):
     df = spark.createDataFrame(pdf)
     train, test = df.where("sample_id >= 60"), df.where("sample_id < 60")
     zc = [f"z{i}" for i in range(4)]
-    for exact_grid in (False, True):
-        if exact_grid:
-            got = ml._grid_search(test, train, zc, "is_active", "sample_id", 5, False, True)
-        else:
-            got = ml.nearest_neighbours(test, train, zc, "is_active", 5)
+    folded = df.withColumn("fold", (F.col("sample_id") % 3).cast("int"))
+    for own_fold_out in (False, True):
+        queries, known = (folded, folded) if own_fold_out else (test, train)
+        got = ml.nearest_neighbours(queries, known, zc, "is_active", 5, exclude_fold=own_fold_out)
         found = {(r.qid, r.j): r.nid for r in got.collect()}
-        for q in range(60):
-            d = np.sqrt(((pts[60:] - pts[q]) ** 2).sum(axis=1))
-            ids = np.arange(60, 300)
+        for q in range(300 if own_fold_out else 60):
+            ids = np.array([i for i in range(300) if (i % 3 != q % 3 if own_fold_out else i >= 60)])
+            d = np.sqrt(((pts[ids] - pts[q]) ** 2).sum(axis=1))
             order = np.lexsort((ids, d))[:5]
             assert [found[(q, j + 1)] for j in range(5)] == list(ids[order])
+
+
+def test_knn_from_a_bounded_sample_answers_every_query(spark):
+    far = np.random.default_rng(3).standard_cauchy(size=(3000, 2))  # a few rows lie far from all others
+    df = spark.createDataFrame(pd.DataFrame({"sample_id": range(3000), "is_active": 1, "z0": far[:, 0], "z1": far[:, 1]}))
+    known = ml.training_rows(df, max_rows=500)
+    assert 400 < known.count() < 600
+    got = ml.nearest_neighbours(df, df, ["z0", "z1"], "is_active", 7, max_training_rows=500)
+    assert got.groupBy("qid").count().where("count = 7").count() == 3000
