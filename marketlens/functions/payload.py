@@ -12,29 +12,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PY_TO_JSON = (("None", "null"), ("True", "true"), ("False", "false"))
+_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 
 
 def _token_pattern(token: str) -> str:
-    """A bare token in value position: after ':' ',' '[' or '{', before ',' '}' or ']'.
+    """A bare token in value position, and all text since the last one as group 1.
 
-    The pattern starts with the literal token so the matcher can skip ahead quickly;
-    the left context is checked afterwards with a bounded look-behind.
+    Quoted text is stepped over whole, so a token spelled inside it stays as written.
     """
-    return token + r"(?=\s*[,}\]])(?<=[:,\[{]\s{0,32}" + token + ")"
+    other = rf"[^'\"{token[0]}]++|{_QUOTED}|{token[0]}(?!{token[1:]}\b)"
+    return rf"(?s)\G((?:{other})*+){token}(?=\s*+[,}}\]])"
 
 
 def python_literal_to_json(col: Column) -> Column:
     text = col
     for token, json_token in _PY_TO_JSON:
         text = F.when(text.contains(token),
-                      F.regexp_replace(text, _token_pattern(token), json_token)).otherwise(text)
+                      F.regexp_replace(text, _token_pattern(token), f"$1{json_token}")).otherwise(text)
     return text
 
 
 def payload_map(col: Column) -> Column:
-    """The payload as ``map<string,string>``: values are the text of each literal."""
-    return F.from_json(python_literal_to_json(col), "map<string,string>",
-                       {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    """The payload as ``map<string,string>``: values are the text of each literal.
+
+    Text after the closing brace makes the payload malformed.
+    """
+    parsed = F.from_json(python_literal_to_json(col), "map<string,string>",
+                         {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return F.when(col.rlike(r"\}\s*\z"), parsed)
 
 
 def payload_value(payload: Column, key: str) -> Column:

@@ -64,6 +64,17 @@ def typed_attempts(flat: DataFrame) -> DataFrame:
     return distinct.select(content_id().alias("id"), *CONTENT)
 
 
+def attempt_facts(flat: DataFrame) -> DataFrame:
+    """user_id, is_correct and created_at of every distinct attempt, for counting.
+
+    The long texts that tell attempts apart are shuffled as a 256-bit digest only.
+    """
+    facts = ("user_id", "is_correct", "created_at")
+    texts = F.to_json(F.struct(*[c for c in CONTENT if c not in facts]))
+    typed = flat.withColumn("created_at", parse_timestamp_micros(F.col("created_at")))
+    return typed.select(*facts, F.unhex(F.sha2(texts, 256)).alias("_texts")).distinct().drop("_texts")
+
+
 def daily_metrics(typed: DataFrame) -> DataFrame:
     """Attempts, successes (is_correct = 1) and distinct learners per calendar day."""
     dated = typed.where(F.col("created_at").isNotNull())

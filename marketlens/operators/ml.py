@@ -23,7 +23,7 @@ KEY = "sample_id"
 # Labelled rows the neighbour classifier learns from, at most about this many.
 MAX_TRAINING_ROWS = 200_000
 # Distances a task computes at once (8 bytes each).
-BLOCK_CELLS = 1 << 22
+BLOCK_CELLS = 1 << 20
 
 
 def label_above_median(df: DataFrame, col: str = TARGET, out: str = "is_active") -> DataFrame:
@@ -165,14 +165,13 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, zcols: list[str], l
                 if exclude_fold:
                     squares[own_folds[:, None] == folds] = np.inf
                 distances = np.sqrt(squares)
-                found = []
-                for i, row in enumerate(distances):
-                    last = np.partition(row, k - 1)[k - 1] if k < len(row) else np.inf
-                    near = np.flatnonzero((row <= last) & np.isfinite(row))
-                    # Training rows stand in key order, so a stable sort settles ties.
-                    near = near[np.argsort(row[near], kind="stable")][:k]
-                    found.append((np.full(len(near), i), np.arange(1, len(near) + 1), near))
-                i, j, near = (np.concatenate(part) for part in zip(*found))
+                last = np.partition(distances, k - 1)[:, [k - 1]] if k < len(ids) else np.inf
+                i, near = np.nonzero((distances <= last) & np.isfinite(distances))
+                # Training rows stand in key order, so a stable sort settles ties.
+                order = np.lexsort((distances[i, near], i))
+                i, near = i[order], near[order]
+                j = np.arange(len(i)) - np.searchsorted(i, i) + 1
+                i, j, near = i[j <= k], j[j <= k], near[j <= k]
                 yield pd.DataFrame({
                     "qid": rows[key].to_numpy(np.int64)[i], "qfold": own_folds[i],
                     "qlabel": rows[label].to_numpy(np.int64)[i], "j": j, "nid": ids[near],

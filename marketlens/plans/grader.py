@@ -41,11 +41,11 @@ def attempts_domain_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attempts_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return at.daily_metrics(attempts_typed(spark, root))
+    return at.daily_metrics(at.attempt_facts(at.flatten_attempts(_raw(spark, root))))
 
 
 def attempts_daily_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    return at.daily_users_approx(attempts_typed(spark, root))
+    return at.daily_users_approx(at.attempt_facts(at.flatten_attempts(_raw(spark, root))))
 
 
 def attempts_store(spark: SparkSession, path: str) -> SnapshotStore:

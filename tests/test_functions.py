@@ -59,8 +59,10 @@ def test_rounding_is_exact_half_up(spark):
 def test_payload_literal(spark):
     # Made-up payloads for the test, in the shapes the grader API produces.
     rows = [("{'oauth_consumer_key': None, 'lis_result_sourcedid': 'c1:u1', 'is_graded': True}",),
-            ("{bad",), ("5",), ("",), (None,), ('{"lis_result_sourcedid": "x", "n": 3}',)]
+            ("{bad",), ("5",), ("",), (None,), ('{"lis_result_sourcedid": "x", "n": 3}',),
+            ("{'a': 'x, None, y', 'b': None}",), ("{'a': 'b'} trailing",)]
     got = [r[0] for r in spark.createDataFrame(rows, "p string").select(payload_map(F.col("p"))).collect()]
     assert got[0] == {"oauth_consumer_key": None, "lis_result_sourcedid": "c1:u1", "is_graded": "true"}
     assert got[1:5] == [None, None, None, None]
     assert got[5] == {"lis_result_sourcedid": "x", "n": "3"}
+    assert got[6] == {"a": "x, None, y", "b": None} and got[7] is None

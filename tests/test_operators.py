@@ -168,6 +168,19 @@ def test_snapshot_store_upsert_is_idempotent(spark, tmp_path):
         pass
 
 
+def test_attempt_facts_tell_attempts_apart_like_typed_attempts(spark):
+    # Made-up attempts: a repeat, a NULL that moves between columns, and a changed text.
+    rows = [("u", "k", "s", None, 1.0, "run", "2024-02-01 10:00:00.000000")] * 2 + [
+        ("u", "k", None, "s", 1.0, "run", "2024-02-01 10:00:00.000000"),
+        ("u", "k", "t", None, 1.0, "run", "2024-02-01 10:00:00.000000"),
+        (None, None, None, None, None, None, None)]
+    flat = spark.createDataFrame(rows, ", ".join(
+        f"{c} {'double' if c == 'is_correct' else 'string'}" for c in attempts.CONTENT))
+    facts = attempts.attempt_facts(flat)
+    assert facts.count() == attempts.typed_attempts(flat).count() == 4
+    assert [(r.total_attempts, r.unique_users) for r in attempts.daily_metrics(facts).collect()] == [(3, 1)]
+
+
 def test_knn_vote_ties_go_to_smaller_label(spark):
     neighbours = spark.createDataFrame([(1, 0, 1, 1, 10, 0, 0.1), (1, 0, 1, 2, 11, 1, 0.2)], ml.NEIGHBOUR_SCHEMA)
     got = {r.k: r.predicted for r in ml.vote(neighbours).collect()}
