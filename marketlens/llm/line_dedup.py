@@ -1,9 +1,14 @@
-"""Fuzzy removal of repeated lines: of all lines that say nearly the same, one stays.
+"""Removal of repeated lines: of all lines that say the same or nearly the same, one stays.
 
-A line is the set of its character shingles: the twelve characters from each word start on,
-across word ends; in scripts without spaces, from each character on. MinHash signatures of the
-sets are cut into bands; lines that agree in a band may be similar. At a similarity of 0.8,
-twelve bands of three values miss one pair in 5,000, and fewer above.
+Lines of at least five words are compared with each other as sets of shingles: the twelve characters from each
+character on. Two lines are similar if their sets have a Jaccard similarity of 0.8.
+
+MinHash signatures are cut into bands; lines that agree in a band are candidates. Signatures of
+short lines are taken over all shingles. Those of long lines are taken over the shingles at word
+starts (from each character on in scripts without spaces, and late in very long words), which
+are a sixth as many; lines of a length between have both. At a similarity of 0.8, sixteen bands
+of three values miss one pair in 100,000, at 0.7 one in 1,000: the margin for word starts, which
+can differ a little more than the whole sets.
 
 In each bucket of a band, the two lines with the smallest and largest id are compared with all
 others by exact Jaccard similarity, and the links are followed to components. That settles a
@@ -13,9 +18,9 @@ shingles: of two sets at the wanted similarity, each has a common element among
 fifth, so no link is lost. Equal lines share one id, so a line that stands in many documents is
 compared once. Of each component, the first occurrence by doc_id and line number stays.
 
-Lines of fewer than five words (headings, list marks, short replies) are left alone. NULL
-text has no lines. Documents that lose all their lines are dropped; those that had none stay.
-Line ids are 64-bit hashes. Rows that repeat a doc_id are treated as one document.
+Lines of fewer than five words (headings, list marks, short replies) are left alone. NULL text has no lines. Documents that lose all their lines are
+dropped; those that had none stay. Line ids are 64-bit hashes. Rows that repeat a doc_id are
+treated as one document.
 """
 
 from __future__ import annotations
@@ -29,13 +34,17 @@ from marketlens.llm.common import join_groups, stored
 from marketlens.llm.components import connected_components
 
 MIN_WORDS = 5
+SHINGLE_LENGTH = 12
 SIMILARITY = 0.8
-BANDS, ROWS = 12, 3
-#: Thai, Japanese and Chinese characters, between which no spaces stand.
-UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
-SHINGLE = (r"(?s)(?=([^\x20\x09-\x0D].{0,11}))"
-           # The first range holds most letters and is quick to test.
-           rf"(?:[!-\u0DFF]++[^\x20\x09-\x0D{UNSPACED}]*+|[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]++)")
+BANDS, ROWS = 16, 3
+#: Lines from LONG characters on have a signature over word starts, those below SHORT one over
+#: all shingles. Lines of similar sets differ by less than the overlap, or repeat themselves.
+LONG, SHORT = 96, 120
+SHINGLE = rf"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."
+#: Up to U+0DFF, scripts have spaces between words; from the 17th letter of a word on, each counts.
+WORD_START = (rf"(?s)(?=([^\x20\x09-\x0D].{{{SHINGLE_LENGTH - 1}}}))"
+              r"(?:(?<=[!-\u0DFF]{16})[!-\u0DFF]|[!-\u0DFF]{1,16}+|[^\x20\x09-\x0D])")
+
 #: A line counts as a passage from this many words on.
 PASSAGE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
 
@@ -47,8 +56,16 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.filter(F.col("line").rlike(PASSAGE)).withColumn("line_id", F.xxhash64("line"))
 
 
-def shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def shingles(line: Column, pattern: str = SHINGLE) -> Column:
+    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+
+
+def shingle_hashes(line: Column) -> Column:
+    return F.transform(shingles(line), lambda shingle: F.xxhash64(shingle))
+
+
+def shingle_set(line: Column) -> Column:
+    return F.array_distinct(shingle_hashes(line))
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -58,8 +75,11 @@ def band_keys(lines: DataFrame) -> DataFrame:
     """
     draws = random.Random(11)
     orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
-    parts = lines.select("line_id", F.explode_outer(shingles(F.col("line"))).alias("shingle"))
-    signed = parts.select("line_id", F.hash("shingle").alias("h")).groupBy("line_id").agg(*[
+    line, size = F.col("line"), F.length("line")
+    samples = F.array(F.when(size < SHORT, shingles(line)), F.when(size >= LONG, shingles(line, WORD_START)))
+    parts = lines.select("line_id", F.posexplode_outer(samples).alias("sample", "shingles")).select(
+        "line_id", "sample", F.explode_outer("shingles").alias("shingle")).filter("shingle IS NOT NULL")
+    signed = parts.select("line_id", "sample", F.hash("shingle").alias("h")).groupBy("line_id", "sample").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
     keys = [F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
             for band in range(BANDS)]
@@ -73,25 +93,30 @@ def bucket_members(keys: DataFrame) -> DataFrame:
     return keys.join(stored(buckets.filter("low < high")), "band")
 
 
-def shingle_sets(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """line_id and set (hashed shingles) of the lines in buckets."""
+def member_texts(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """line_id, line and size (different shingles) of the lines in buckets.
+
+    The shingle sets themselves would take far more room than the lines.
+    """
     texts = (lines.select("line_id", "line").join(members.select("line_id").distinct(), "line_id", "left_semi")
              .dropDuplicates(["line_id"]))
-    return texts.select("line_id", F.array_distinct(F.transform(
-        shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))).alias("set"))
+    return texts.withColumn("size", F.size(shingle_set(F.col("line"))))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
-    both = pairs.distinct().join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
+    both = pairs.distinct().join(texts.toDF("a", "line_a", "size_a"), "a").join(
+        texts.toDF("b", "line_b", "size_b"), "b")
+    # Sets of too different sizes cannot be similar, whatever they share.
+    both = both.filter(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
+    shared = F.size(F.array_intersect(shingle_hashes(F.col("line_a")), shingle_hashes(F.col("line_b"))))
     return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * (
-        F.size("set_a") + F.size("set_b"))).select("a", "b")
+        F.col("size_a") + F.col("size_b")) - 1e-6).select("a", "b")
 
 
-def rarest_shingles(sets: DataFrame) -> DataFrame:
+def rarest_shingles(texts: DataFrame) -> DataFrame:
     """line_id and seed: so many of a line's rarest shingles that similar lines share one."""
-    parts = sets.select("line_id", F.explode("set").alias("seed"))
+    parts = stored(texts.select("line_id", F.explode(shingle_set(F.col("line"))).alias("seed")))
     uses = parts.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
     ranked = parts.join(uses, "seed").groupBy("line_id").agg(
         F.sort_array(F.collect_list(F.struct("uses", "seed"))).alias("seeds"))
@@ -99,7 +124,7 @@ def rarest_shingles(sets: DataFrame) -> DataFrame:
     return ranked.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))["seed"]).alias("seed"))
 
 
-def pairs_between_components(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def pairs_between_components(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of a bucket that are not linked yet and share one of their rarest shingles."""
     placed = members.join(roots, F.col("line_id") == F.col("node"), "left").select(
         "band", "line_id", F.coalesce("root", "line_id").alias("root"))
@@ -108,7 +133,7 @@ def pairs_between_components(members: DataFrame, roots: DataFrame, sets: DataFra
         F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("lines"))
     mixed = mixed.filter("first < last AND lines > 2").select("band")
     open_ones = stored(placed.join(mixed, "band", "left_semi"))
-    seeds = rarest_shingles(sets.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
+    seeds = rarest_shingles(texts.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
     seeded = stored(open_ones.join(seeds, "line_id"))
     left, right = (seeded.select("band", "seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
                    for name in "ab")
@@ -118,13 +143,13 @@ def pairs_between_components(members: DataFrame, roots: DataFrame, sets: DataFra
 def similar_lines(lines: DataFrame) -> DataFrame:
     """node (a line_id that has similar lines) and root (the smallest id of its component)."""
     members = stored(bucket_members(band_keys(lines)))
-    sets = stored(shingle_sets(members, lines))
+    texts = stored(member_texts(members, lines))
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("line_id").alias("b"))
     links = stored(similar_pairs(ends.filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets))
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts))
     roots = connected_components(links)
     return connected_components(links.union(similar_pairs(
-        pairs_between_components(members, roots, sets), sets)))
+        pairs_between_components(members, roots, texts), texts)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

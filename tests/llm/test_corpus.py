@@ -127,8 +127,7 @@ def test_similar_lines_equal_a_full_comparison(spark):
             lines.append(" ".join(changed))
     table = spark.createDataFrame([(line,) for line in set(lines)], "line string").select(
         "line", F.xxhash64("line").alias("line_id"))
-    sets = {row.line_id: {row.line[at:at + 12] for at in range(len(row.line)) if at == 0 or row.line[at - 1] == " "}
-            for row in table.collect()}
+    sets = {row.line_id: {row.line[at:at + 12] for at in range(len(row.line) - 11)} for row in table.collect()}
     roots = {i: i for i in sets}
 
     def root(i):
