@@ -1,6 +1,7 @@
 """Removal of repeated lines: of all lines that say the same or nearly the same, one stays.
 
-Lines of at least five words are compared with each other as sets of shingles: the twelve characters from each
+Exact copies are found for every line that is not blank. Lines of at least twelve characters
+are also compared with each other as sets of shingles: the twelve characters from each
 character on. Two lines are similar if their sets have a Jaccard similarity of 0.8.
 
 MinHash signatures are cut into bands; lines that agree in a band are candidates. Signatures of
@@ -18,7 +19,7 @@ shingles: of two sets at the wanted similarity, each has a common element among
 fifth, so no link is lost. Equal lines share one id, so a line that stands in many documents is
 compared once. Of each component, the first occurrence by doc_id and line number stays.
 
-Lines of fewer than five words (headings, list marks, short replies) are left alone. NULL text has no lines. Documents that lose all their lines are
+Blank lines are left alone. NULL text has no lines. Documents that lose all their lines are
 dropped; those that had none stay. Line ids are 64-bit hashes. Rows that repeat a doc_id are
 treated as one document.
 """
@@ -33,7 +34,6 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import join_groups, stored
 from marketlens.llm.components import connected_components
 
-MIN_WORDS = 5
 SHINGLE_LENGTH = 12
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 3
@@ -45,15 +45,12 @@ SHINGLE = rf"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."
 WORD_START = (rf"(?s)(?=([^\x20\x09-\x0D].{{{SHINGLE_LENGTH - 1}}}))"
               r"(?:(?<=[!-\u0DFF]{16})[!-\u0DFF]|[!-\u0DFF]{1,16}+|[^\x20\x09-\x0D])")
 
-#: A line counts as a passage from this many words on.
-PASSAGE = r"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
-
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no, line and line_id of all passages."""
+    """doc_id, line_no, line and line_id of all lines that are not blank."""
     # The outer forms of explode spare a filter that would split every text twice.
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(PASSAGE)).withColumn("line_id", F.xxhash64("line"))
+    return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_id", F.xxhash64("line"))
 
 
 def shingles(line: Column, pattern: str = SHINGLE) -> Column:

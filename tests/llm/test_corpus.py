@@ -112,7 +112,17 @@ def test_one_of_similar_lines_stays(spark):
     changed = line.replace(line.split()[30], "changed", 1)
     docs = frame(spark, [f"{line}\nshort one\n{other}", f"{prose(4)}\n{changed}\nshort one", other, None])
     texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert texts == {0: f"{line}\nshort one\n{other}", 1: f"{prose(4)}\nshort one", 3: None}
+    assert texts == {0: f"{line}\nshort one\n{other}", 1: prose(4), 3: None}
+
+
+def test_copies_of_lines_in_any_script_are_removed(spark):
+    draws = random.Random(6)
+    line, thai = ("".join(chr(draws.randrange(*script)) for _ in range(150))
+                  for script in [(0x4E00, 0x9000), (0x0E01, 0x0E2F)])
+    changed = f"{line[:70]}\u9100{line[71:]}"
+    docs = frame(spark, [f"{line}\n\n{thai}\nyes", f"yes\n\n{prose(1)}\n{thai}", changed, "yes\nno"])
+    texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert texts == {0: f"{line}\n\n{thai}\nyes", 1: f"\n{prose(1)}", 3: "no"}
 
 
 def test_similar_lines_equal_a_full_comparison(spark):
