@@ -81,7 +81,7 @@ def packing_patterns(histogram: dict[int, int], length: int = SEQUENCE_LENGTH) -
         while left:
             room = max((r for r, patterns in by_room.items() if patterns), default=0)
             if room < size:
-                fits = length // size if not changed else 1
+                fits = length // size
                 whole, rest = divmod(left, fits)
                 changed += [(length - size * n, count, (size,) * n)
                             for n, count in ((fits, whole), (rest, 1)) if n and count]

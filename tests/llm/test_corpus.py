@@ -89,6 +89,12 @@ def test_patterns_use_the_whole_histogram():
     assert not any(left.values())
 
 
+def test_a_hot_short_length_fills_its_sequences():
+    # 10 sequences take two short pieces each; 102 of the other 9,980 fit in one.
+    patterns = packing.packing_patterns({2000: 10, 20: 10_000}, 2048)
+    assert sum(count for count, _ in patterns) == 10 + 98
+
+
 def test_close_fingerprints_are_all_linked(spark):
     draws = random.Random(9)
     values = [draws.getrandbits(64) - 2**63 for _ in range(60)]
