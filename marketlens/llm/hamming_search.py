@@ -9,6 +9,7 @@ The rows are dealt into shards and the queries into blocks, each pair being one
 bounded size; the best of a query's shards are then merged. Ties go to the smaller id.
 Vectors that are NULL have no code: they are neither found nor searched for. Missing values
 and dimensions count as 0. Repeated ids are separate neighbours; a query never finds its id.
+Repeated query rows are answered once; an id with several codes is answered for each of them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ NEIGHBOURS = 10
 SEGMENT_BITS = 16
 SHARD_ROWS = 100_000
 BLOCK_QUERIES = 2_000
-FOUND = "query_id long, vec_id long, distance int"
+FOUND = "query_id long, query binary, vec_id long, distance int"
 
 
 def sign_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -89,7 +90,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     """The k nearest other vectors of every query: query_id, rank, vec_id, distance."""
     dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
     codes = stored(sign_codes(vectors, max(dimensions, 1)))
-    queries = codes.filter(is_query)
+    queries = stored(codes.filter(is_query).distinct())
     shards = -(-codes.count() // SHARD_ROWS) or 1
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     own, others = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), F.sequence(F.lit(0), F.lit(blocks - 1))
@@ -102,13 +103,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
         if len(shard) and len(block):
             unpack = lambda codes: np.frombuffer(b"".join(codes), ">u2").reshape(len(codes), -1).astype("u2")
             index = SegmentIndex(shard["vec_id"].to_numpy(), unpack(shard["code"]))
-            for query_id, query in zip(block["vec_id"].to_numpy(), unpack(block["code"])):
+            for query_id, code, query in zip(block["vec_id"].to_numpy(), block["code"], unpack(block["code"])):
                 ids, distances = index.search(query_id, query, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "distance": distances}))
-        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "vec_id", "distance"])
+                found.append(pd.DataFrame({"query_id": query_id, "query": code, "vec_id": ids, "distance": distances}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "query", "vec_id", "distance"])
 
     keys = ["shard", "block"]
     found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, FOUND)
-    order = Window.partitionBy("query_id").orderBy("distance", "vec_id")
+    order = Window.partitionBy("query_id", "query").orderBy("distance", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "distance"))

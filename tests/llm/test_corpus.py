@@ -194,6 +194,14 @@ def test_nearest_codes_equal_a_full_search(spark):
         assert own["vec_id"].tolist() == wanted and own["distance"].tolist() == apart[wanted].tolist()
 
 
+def test_a_repeated_query_row_is_answered_once(spark):
+    rows = [(i, [1.0 if i >> bit & 1 else -1.0 for bit in range(5)]) for i in range(20)]
+    table = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>")
+    found = hamming_search.nearest_neighbours(table, F.col("vec_id") == 0, 6).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.distance) for r in found] == [
+        (1, 1, 1), (2, 2, 1), (3, 4, 1), (4, 8, 1), (5, 16, 1), (6, 3, 2)]
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers are invented.
     text = "a@b.com_x@y.org 1.2.3.4.5 300.1.1.1 card 4111 1111 1111 1111, +1 (692) 555-7565 ("
