@@ -31,9 +31,15 @@ from marketlens.llm.common import join_groups, stored
 MIN_PAGES = 20
 TEMPLATE_SHARE = 0.95
 #: Elements whose content is never text of the page.
-RAW = "script|style|noscript|template|iframe|svg|select|textarea|button|object|canvas|title"
+CODE = "script|style"
+RAW = "noscript|template|iframe|svg|select|textarea|button|object|canvas|title"
+#: A slash right after an unquoted value belongs to the value.
+SELF_CLOSED = r"""(?=[\s/>])(?:[^>]*[\s"'])?/>"""
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{RAW})\b[^>]*>.*?(?:</(?:{RAW})\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{CODE}|{RAW}){SELF_CLOSED}"
+    rf"|<(?P<code>{CODE})(?=[\s/>])[^>]*>.*?(?:</(?P=code)\s*>|\Z)"
+    # Without a closing tag of its own, such an element is only a tag.
+    rf"|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?</(?P=raw)\s*>"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^<>]*)>"""
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 CONTAINERS = set("html head body main article section div nav header footer aside form fieldset "

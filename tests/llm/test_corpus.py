@@ -211,6 +211,15 @@ def test_personal_data_spans(spark):
         ("card", "4111 1111 1111 1111"), ("phone", "+1 (692) 555-7565")]
 
 
+@pytest.mark.parametrize("page", [
+    '<p>one</p><svg class="a" /><p>two</p><button>x</button><p>three</p>',
+    "<p>one</p><button-group><p>two</p></button-group><p>three</p><script>x</script>",
+    "<p>one</p><button><svg><path/></svg>x</button><p>two</p><object><p>three</p>",
+    "<p>one</p><p>two</p><script src=/a/>x</script><p>three</p><style>x"])
+def test_only_whole_raw_elements_are_dropped(page):
+    assert html_extract.article_text(page, set()) == "one\ntwo\nthree"
+
+
 def test_article_without_the_template_of_its_host(spark):
     page = ('<body><nav>menu</nav><article><h1>T{0} &amp; more</h1><p>One<br>two {0}<p>Written by the team'
             '<div class="share-box">x</div></article><footer>f</footer>')
