@@ -6,7 +6,9 @@ ordered from the rarest to the most common, and its prefix are its first three (
 occurrences of the third). Two bigrams of the prefix that do not overlap are its pivots. One
 error spoils at most one of them, so of two near words, the one whose prefix ends earlier in the
 order has a pivot that stands in the prefix of the other, at most one place away. Which place
-it can be follows from the lengths of the words. Every such pair is verified by its distance.
+it can be follows from the lengths of the words. As an error also leaves one half of a word
+whole, the index keeps prefix grams by place, length and half, and only words that agree in all
+three meet. Every such pair is verified by its distance.
 
 A word's ``form`` is its near word with the most occurrences, if it has at least twice as many.
 Following forms ends at the ``root``, the spelling that a whole group shares.
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marketlens.llm.common import stored
 
@@ -88,29 +91,47 @@ def choose_pivots(prefix: list[tuple[int, int]], wanted: int) -> tuple[tuple[int
     return best[-1][1]
 
 
-def with_grams(words: DataFrame, order: dict[str, int]) -> DataFrame:
-    """Words with the end of their prefix, their prefix grams, and where to look for their pivots.
+def digest(*parts: int | str) -> int:
+    return xxh64_intdigest(":".join(map(str, parts)).encode()) - 2**63
 
-    A gram is keyed by its place in the order, its position and the length of the word.
+
+def prefix_keys(word: str, prefix: list[tuple[int, int]]) -> list[int]:
+    """Keys of a word's prefix grams: place, position, length of the word, and each half of it."""
+    half = len(word) // 2
+    halves = digest(1, word[:half]), digest(2, word[half:])
+    return [digest(place, at, len(word), part) for place, at in prefix for part in halves]
+
+
+def pivot_keys(word: str, pivots: tuple[tuple[int, int], ...]) -> list[int]:
+    """Prefix keys that a near word has if it shares a pivot: an error leaves one of its halves whole.
+
+    A replaced letter moves nothing; an inserted or deleted one moves what follows it.
     """
+    found = set()
+    for size in range(len(word) - 1, len(word) + 2):
+        half, move = size // 2, size - len(word)
+        first, second = digest(1, word[:half]), digest(2, word[half - move:])
+        for place, at in pivots:
+            before_error = {at} if at + GRAM <= half else {at, at + move}
+            behind_error = {at + move} if at + move >= half else {at, at + move}
+            found |= {digest(place, there, size, first) for there in before_error}
+            found |= {digest(place, there, size, second) for there in behind_error}
+    return list(found)
+
+
+def with_keys(words: DataFrame, order: dict[str, int]) -> DataFrame:
+    """word, the end of its prefix in the order of grams, and the keys of its prefix and pivots."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for word in frame["word"]:
-                size = len(word)
-                grams = sorted((order[word[i:i + GRAM]], i) for i in range(size - GRAM + 1))
+                grams = sorted((order[word[i:i + GRAM]], i) for i in range(len(word) - GRAM + 1))
                 last = grams[PREFIX_GRAMS - 1][0]
                 prefix = [gram for gram in grams if gram[0] <= last]
-                # A replaced letter moves nothing; an inserted or deleted one moves what follows it.
-                sought = [(place, at + move, size + longer)
-                          for place, at in choose_pivots(prefix, 2)
-                          for longer, move in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-                rows.append((last, [(place, at, size) for place, at in prefix], sought))
-            yield pd.concat([frame, pd.DataFrame(rows, columns=["last", "prefix", "sought"],
-                                                 index=frame.index)], axis=1)
+                rows.append((word, last, prefix_keys(word, prefix), pivot_keys(word, choose_pivots(prefix, 2))))
+            yield pd.DataFrame(rows, columns=["word", "last", "prefix", "pivots"])
 
-    keys = "array<struct<gram: int, at: int, size: int>>"
-    return words.mapInPandas(run, f"word string, n long, last int, prefix {keys}, sought {keys}")
+    return words.select("word").mapInPandas(run, "word string, last int, prefix array<long>, pivots array<long>")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -118,11 +139,10 @@ def near_words(words: DataFrame) -> DataFrame:
     # Only ids meet in the join: a word may be long and have many equal grams. Words that
     # share an id (a hash) are all compared.
     texts = words.select(F.xxhash64("word").alias("id"), F.struct("word", "n").alias("text"))
-    grams = stored(with_grams(words, gram_order(words)))
-    left, right = (grams.select(F.xxhash64("word").alias(side), F.col("last").alias(f"last_{side}"),
-                                F.explode(keys).alias("key")).select("*", "key.*").drop("key")
-                   for side, keys in (("a", "sought"), ("b", "prefix")))
-    met = left.join(right, ["gram", "at", "size"]).filter("last_a <= last_b")
+    keyed = stored(with_keys(words, gram_order(words)))
+    left, right = (keyed.select(F.xxhash64("word").alias(side), F.col("last").alias(f"last_{side}"),
+                                F.explode(keys).alias("key")) for side, keys in (("a", "pivots"), ("b", "prefix")))
+    met = left.join(right, "key").filter("last_a <= last_b")
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = met.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("text_a", "text_b")
     pairs = pairs.filter(F.levenshtein("text_a.word", "text_b.word", 1) == 1)
