@@ -7,8 +7,8 @@ occurrences of the third). Two bigrams of the prefix that do not overlap are its
 error spoils at most one of them, so of two near words, the one whose prefix ends earlier in the
 order has a pivot that stands in the prefix of the other, at most one place away. Which place
 it can be follows from the lengths of the words. As an error also leaves one half of a word
-whole, the index keeps prefix grams by place, length and half, and only words that agree in all
-three meet. Every such pair is verified by its distance.
+whole, the index keeps prefix grams by length and half as well, and only words that agree in all
+of them meet. Every such pair is verified by its distance.
 
 A word's ``form`` is its near word with the most occurrences, if it has at least twice as many.
 Following forms ends at the ``root``, the spelling that a whole group shares.
@@ -95,59 +95,53 @@ def digest(*parts: int | str) -> int:
     return xxh64_intdigest(":".join(map(str, parts)).encode()) - 2**63
 
 
-def prefix_keys(word: str, prefix: list[tuple[int, int]]) -> list[int]:
-    """Keys of a word's prefix grams: place, position, length of the word, and each half of it."""
+def prefix_keys(word: str, prefix: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """(key, first position, last position) of a word's prefix grams; keys name gram, length and half."""
     half = len(word) // 2
     halves = digest(1, word[:half]), digest(2, word[half:])
-    return [digest(place, at, len(word), part) for place, at in prefix for part in halves]
+    places: dict[int, list[int]] = {}
+    for place, at in prefix:
+        places.setdefault(place, []).append(at)
+    return [(digest(place, len(word), part), min(ats), max(ats)) for place, ats in places.items() for part in halves]
 
 
-def pivot_keys(word: str, pivots: tuple[tuple[int, int], ...]) -> list[int]:
-    """Prefix keys that a near word has if it shares a pivot: an error leaves one of its halves whole.
-
-    A replaced letter moves nothing; an inserted or deleted one moves what follows it.
-    """
-    found = set()
+def pivot_keys(word: str, pivots: tuple[tuple[int, int], ...]) -> list[tuple[int, int]]:
+    """(key, position) under which a near word that shares a pivot is found: an error spares one half."""
+    found = []
     for size in range(len(word) - 1, len(word) + 2):
-        half, move = size // 2, size - len(word)
-        first, second = digest(1, word[:half]), digest(2, word[half - move:])
-        for place, at in pivots:
-            before_error = {at} if at + GRAM <= half else {at, at + move}
-            behind_error = {at + move} if at + move >= half else {at, at + move}
-            found |= {digest(place, there, size, first) for there in before_error}
-            found |= {digest(place, there, size, second) for there in behind_error}
-    return list(found)
+        half = size // 2
+        halves = digest(1, word[:half]), digest(2, word[half - size + len(word):])
+        found += [(digest(place, size, part), at) for place, at in pivots for part in halves]
+    return found
 
 
 def with_keys(words: DataFrame, order: dict[str, int]) -> DataFrame:
-    """word, the end of its prefix in the order of grams, and the keys of its prefix and pivots."""
+    """word, n, the end of its prefix in the order of grams, and the keys of its prefix and pivots."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for word in frame["word"]:
+            for word, n in zip(frame["word"], frame["n"]):
                 grams = sorted((order[word[i:i + GRAM]], i) for i in range(len(word) - GRAM + 1))
                 last = grams[PREFIX_GRAMS - 1][0]
                 prefix = [gram for gram in grams if gram[0] <= last]
-                rows.append((word, last, prefix_keys(word, prefix), pivot_keys(word, choose_pivots(prefix, 2))))
-            yield pd.DataFrame(rows, columns=["word", "last", "prefix", "pivots"])
+                rows.append((word, n, last, prefix_keys(word, prefix), pivot_keys(word, choose_pivots(prefix, 2))))
+            yield pd.DataFrame(rows, columns=["word", "n", "last", "prefix", "pivots"])
 
-    return words.select("word").mapInPandas(run, "word string, last int, prefix array<long>, pivots array<long>")
+    return words.mapInPandas(run, "word string, n long, last int, prefix array<struct<key: long, first: int, final: int>>, "
+                                  "pivots array<struct<key: long, at: int>>")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """word, near and near_n: all pairs at one inserted, deleted or replaced character, both ways."""
-    # Only ids meet in the join: a word may be long and have many equal grams. Words that
-    # share an id (a hash) are all compared.
-    texts = words.select(F.xxhash64("word").alias("id"), F.struct("word", "n").alias("text"))
     keyed = stored(with_keys(words, gram_order(words)))
-    left, right = (keyed.select(F.xxhash64("word").alias(side), F.col("last").alias(f"last_{side}"),
-                                F.explode(keys).alias("key")) for side, keys in (("a", "pivots"), ("b", "prefix")))
-    met = left.join(right, "key").filter("last_a <= last_b")
-    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = met.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("text_a", "text_b")
-    pairs = pairs.filter(F.levenshtein("text_a.word", "text_b.word", 1) == 1)
-    return pairs.union(pairs.select("text_b", "text_a")).distinct().select(
-        "text_a.word", F.col("text_b.word").alias("near"), F.col("text_b.n").alias("near_n"))
+    left, right = (keyed.select(*[F.col(name).alias(f"{name}_{side}") for name in ("word", "n", "last")],
+                                F.inline(keys)) for side, keys in (("a", "pivots"), ("b", "prefix")))
+    met = left.join(right, "key").filter("last_a <= last_b AND at BETWEEN first - 1 AND final + 1")
+    met = met.filter(F.levenshtein("word_a", "word_b", 1) == 1)
+    a, b = (F.struct(F.col(f"word_{side}").alias("word"), F.col(f"n_{side}").alias("n")) for side in "ab")
+    pairs = met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    return pairs.union(pairs.select("b", "a")).toDF("a", "b").select(
+        "a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
 
 
 def roots_of(forms: DataFrame) -> DataFrame:
