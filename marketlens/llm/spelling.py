@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -35,11 +36,9 @@ MIN_LENGTH, MIN_COUNT = 5, 3
 #: A form has at least so many times the occurrences of the word.
 FORM_FACTOR = 2
 #: Latin letters without and with accents, A-Z in lower case.
-LETTERS = re.compile("[a-zÀ-ÿ]+")
+LETTERS, NO_LETTERS = re.compile("[a-zÀ-ÿ]+"), "[^a-zÀ-ÿ]+"
 GRAM = 2
 PREFIX_GRAMS = GRAM + 1
-#: A task sends on its counts when it holds so many words, so its memory is bounded.
-MAX_HELD_WORDS = 500_000
 
 
 def lower_ascii(text: str) -> str:
@@ -49,19 +48,14 @@ def lower_ascii(text: str) -> str:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """word and n, its occurrences in all texts; summed per task before the shuffle."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[str] = Counter()
-        for frame in frames:
-            for text in frame["text"]:
-                if text is not None:
-                    held.update(LETTERS.findall(lower_ascii(text)))
-                if len(held) > MAX_HELD_WORDS:
-                    yield pd.DataFrame(held.items(), columns=["word", "n"])
-                    held.clear()
-        yield pd.DataFrame(held.items(), columns=["word", "n"]).astype({"word": str, "n": "int64"})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), pattern=NO_LETTERS)
+            counts = pc.value_counts(pc.list_flatten(words))
+            yield pa.RecordBatch.from_arrays(counts.flatten(), names=["word", "n"])
 
-    parts = docs.select("text").mapInPandas(run, "word string, n long")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+    parts = docs.select("text").mapInArrow(run, "word string, n long")
+    return parts.filter("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def gram_order(words: DataFrame) -> dict[str, int]:
@@ -140,8 +134,8 @@ def near_words(words: DataFrame) -> DataFrame:
     met = met.filter(F.levenshtein("word_a", "word_b", 1) == 1)
     a, b = (F.struct(F.col(f"word_{side}").alias("word"), F.col(f"n_{side}").alias("n")) for side in "ab")
     pairs = met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-    return pairs.union(pairs.select("b", "a")).toDF("a", "b").select(
-        "a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select(F.inline(both)).select("a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
 
 
 def roots_of(forms: DataFrame) -> DataFrame:
