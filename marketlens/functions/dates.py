@@ -31,7 +31,7 @@ def parse_date_multi(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Co
 
 def parse_timestamp_micros(col: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` with an optional fraction of up to six digits."""
-    ok = col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    ok = col.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z")
     return F.when(ok, col.try_cast("timestamp_ntz"))
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_timestamp_micros
+from marketlens.functions.numbers import percent
 from marketlens.functions.payload import payload_has, payload_map, payload_value
+from marketlens.session import materialize
 
 PAYLOAD_FIELDS = ("oauth_consumer_key", "lis_result_sourcedid", "lis_outcome_service_url")
 # Top-level fields a payload key of the same name overrides ("nested wins").
@@ -45,6 +47,11 @@ def flatten_attempts(raw: DataFrame) -> DataFrame:
     )
 
 
+def in_range(created_at: Column, start: str, end: str) -> Column:
+    """Whether a time lies in [start 00:00, end 00:00); NULL never does."""
+    return (created_at >= F.lit(start).cast("timestamp_ntz")) & (created_at < F.lit(end).cast("timestamp_ntz"))
+
+
 def content_id(cols: tuple[str, ...] = CONTENT) -> Column:
     """64-bit id from the content alone: equal content, equal id, in any run.
 
@@ -139,3 +146,46 @@ def check_report(raw: DataFrame, flat: DataFrame, typed: DataFrame, as_of: str)
         out = out.unionByName(p)
     return out.select("check", F.col("v").cast("long").alias("value"),
                       (F.col("check").isin("rows", "columns") | (F.col("v") == 0)).alias("ok"))
+
+
+def learner_progress(typed: DataFrame) -> DataFrame:
+    """Per learner and exercise: attempts, the first successful submit and the attempts before it.
+
+    Attempts at the same moment as the first success are not before it.
+    """
+    success = (F.col("attempt_type") == "submit") & (F.col("is_correct") == 1)
+    known = typed.where("user_id IS NOT NULL AND lis_outcome_service_url IS NOT NULL AND created_at IS NOT NULL")
+    # One row per moment: copies and bursts are summed before the shuffle, long texts stay behind.
+    moments = materialize(known.groupBy("user_id", F.col("lis_outcome_service_url").alias("exercise"), "created_at").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.coalesce(success, F.lit(False))).alias("success")))
+    firsts = moments.where("success").groupBy("user_id", "exercise").agg(F.min("created_at").alias("first_success_at"))
+    before = F.col("first_success_at").isNull() | (F.col("created_at") < F.col("first_success_at"))
+    return moments.join(firsts, ["user_id", "exercise"], "left").groupBy("user_id", "exercise").agg(
+        F.sum("attempts").alias("attempts"), F.max("first_success_at").alias("first_success_at"),
+        F.sum(F.when(before, F.col("attempts")).otherwise(0)).alias("attempts_before"))
+
+
+def exercise_report(progress: DataFrame) -> DataFrame:
+    """Per exercise: learners, attempts, how many solved it, and the median of attempts before that."""
+    solved = F.col("first_success_at").isNotNull()
+    sums = progress.groupBy("exercise").agg(
+        F.count(F.lit(1)).alias("learners"), F.sum("attempts").alias("attempts"), F.count_if(solved).alias("solved"),
+        # Attempts of one learner at one exercise are a small number with few different values.
+        F.percentile(F.when(solved, F.col("attempts_before")), F.lit(0.5)).alias("median_before"))
+    return sums.select("exercise", "learners", "attempts", "solved",
+                       percent(F.col("solved"), F.col("learners")).alias("solved_pct"), "median_before")
+
+
+def study_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Attempts of a learner grouped into sessions: each comes at most the gap after the one before."""
+    known = typed.where("user_id IS NOT NULL AND created_at IS NOT NULL").select(
+        "user_id", "created_at", F.col("lis_outcome_service_url").alias("exercise"), "is_correct")
+    in_order = Window.partitionBy("user_id").orderBy("created_at")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("created_at").over(in_order), F.col("created_at"))
+    starts = known.withColumn("starts", F.coalesce(gap > gap_minutes * 60_000_000, F.lit(True)).cast("int"))
+    # All attempts of one moment are in the session that the first of them belongs to.
+    numbered = starts.withColumn("session", F.sum("starts").over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("attempts"), F.count_distinct("exercise").alias("exercises"),
+        F.count_if(F.col("is_correct") == 1).alias("successes")).drop("session")

@@ -104,3 +104,24 @@ def top_buyers(users: DataFrame, purchases: DataFrame, k: int = 3) -> DataFrame:
     w = Window.orderBy(F.col("total_amount").desc(), F.col("user_id").asc())
     return top.join(names, "user_id", "left").select(
         F.row_number().over(w).cast("int").alias("rank"), "user_id", "name", "total_amount")
+
+
+SLICES = ("month", "category", "band_start", "profession")
+
+
+def sliced_sales(users: DataFrame, purchases: DataFrame, width: int = 10) -> DataFrame:
+    """Sales per month, category, age band and profession, and per every subset of these four.
+
+    ``sliced_by`` has a bit for each column that the row is grouped by, the month first; the other
+    columns are NULL. So a NULL in the data is told from a NULL that means all. Purchases are first
+    summed per buyer and slice: only these rows are repeated for the sixteen subsets.
+    """
+    audience = users.select(F.col("id").alias("user_id"), age_band(F.col("age"), width).alias("band_start"), "profession")
+    per_buyer = purchases.groupBy("user_id", F.trunc(F.to_date("purchase_date"), "month").alias("month"), "category").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
+    cube = per_buyer.join(audience, "user_id").cube(*SLICES).agg(
+        F.sum("purchases").alias("purchases"), F.count_distinct("user_id").alias("buyers"),
+        F.sum("amount").cast("double").alias("total_amount"), F.grouping_id().alias("_all"))
+    return cube.where("purchases > 0").select(
+        *SLICES, "purchases", "buyers", "total_amount", (F.col("total_amount") / F.col("purchases")).alias("mean_amount"),
+        (F.lit(2 ** len(SLICES) - 1) - F.col("_all")).cast("int").alias("sliced_by"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import seconds_to_clock
@@ -52,3 +52,22 @@ def intraday_profile(points: DataFrame) -> DataFrame:
     return per_slot.select("city_name", "date", "time_seconds",
                            seconds_to_clock(F.col("time_seconds"), with_seconds=False).alias("label"),
                            "avg_temp", "avg_wind", "points")
+
+
+def point_revisions(docs: DataFrame) -> DataFrame:
+    """How each forecast for a place and time differs from the one before it.
+
+    Forecasts are ordered by fetched_at, doc_id and place in the list. A change is NULL where
+    either value is; no older value stands in.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    points = usable_documents(docs).select(
+        F.col("city.name").alias("city_name"), "doc_id", "fetched_at", F.posexplode("list").alias("place", "p")).select(
+        "city_name", F.timestamp_add("SECOND", F.col("p.dt"), epoch).alias("point_ts"), "doc_id", "fetched_at", "place",
+        F.col("p.main.temp").alias("temp"), F.col("p.wind.speed").alias("speed_wind_s"))
+    # A time is forecast by the documents of a few days only, so its window is small.
+    order = Window.partitionBy("city_name", "point_ts").orderBy("fetched_at", "doc_id", "place")
+    change = lambda name: F.col(name) - F.lag(name).over(order)
+    return points.where("point_ts IS NOT NULL").select(
+        "city_name", "point_ts", "doc_id", "fetched_at", F.row_number().over(order).cast("long").alias("revision"),
+        "temp", change("temp").alias("temp_change"), "speed_wind_s", change("speed_wind_s").alias("wind_change"))

@@ -67,6 +67,38 @@ def global_rank(df: DataFrame, order: list[Column], value: str | None = None,
     return out.drop(*drop)
 
 
+def rank_in_groups(df: DataFrame, group: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Add the 1-based position of each row within its group, and ``group_rows``, the group's size.
+
+    One global order of all groups is ranked and each group's start is taken off, so a few huge
+    groups are spread over as many tasks as many small ones. ``order`` must be total in a group.
+    """
+    ranked = global_rank(df, [F.col(group).asc(), *order], rank_col=rank_col).drop("total_rows")
+    starts = ranked.groupBy(group).agg((F.min(rank_col) - 1).alias("_start"), F.count(F.lit(1)).alias("group_rows"))
+    return ranked.join(starts, group).withColumn(rank_col, F.col(rank_col) - F.col("_start")).drop("_start")
+
+
+def quantiles_in_groups(df: DataFrame, group: str, value: str, key: str, probs: list[Fraction],
+                        names: list[str]) -> DataFrame:
+    """Per group the exact quantiles of ``value``, interpolated as in ``exact_quantiles``.
+
+    ``key`` is unique within a group. Only the rows at the wanted positions are aggregated.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(group, key, F.col(value).cast("double").alias("_v"))
+    ranked = rank_in_groups(rows, group, [F.col("_v").asc(), F.col(key).asc()], "_rank")
+    at, wanted, outs = F.col("_rank") - 1, F.lit(False), []
+    for prob, name in zip(probs, names):
+        scaled = (F.col("group_rows") - 1) * prob.numerator
+        rest = F.pmod(scaled, F.lit(prob.denominator))
+        low = ((scaled - rest) / prob.denominator).cast("long")
+        high = low + (rest > 0).cast("int")
+        wanted = wanted | (at == low) | (at == high)
+        low_value, high_value = (F.max(F.when(at == place, F.col("_v"))) for place in (low, high))
+        share = F.max(rest) / prob.denominator
+        outs.append(F.when(share == 0, low_value).otherwise(low_value + (high_value - low_value) * share).alias(name))
+    return ranked.where(wanted).groupBy(group).agg(*outs)
+
+
 def ntile_bucket(rank: Column, n: Column, buckets: int) -> Column:
     """The ``ntile(buckets)`` bucket of a 1-based rank among n rows.
 

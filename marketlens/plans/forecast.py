@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import forecast as fc
 from marketlens.session import join_path, new_run_folder
+from marketlens.sources.landed_json import read_json_responses
 from marketlens.sources.store import publish
 from marketlens.sources.tables import read_table, schema_of
 
@@ -18,6 +19,18 @@ def intraday_profile(spark: SparkSession, root: str) -> DataFrame:
     return fc.intraday_profile(forecast_points(spark, root, "UTC"))
 
 
+def forecast_point_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How a place's forecast for one time changes from document to document."""
+    return fc.point_revisions(read_table(spark, root, "forecast_responses"))
+
+
+def load_json(spark: SparkSession, folder: str, out_root: str, zone: str = "UTC") -> DataFrame:
+    """Write the point series of landed JSON forecasts, each a nested document or an array of them."""
+    docs = read_json_responses(spark, folder, schema_of("forecast_responses"))
+    publish(fc.forecast_points(docs, zone), join_path(out_root, "points"))
+    return spark.read.parquet(join_path(out_root, "points"))
+
+
 def run(spark: SparkSession, docs_path: str, out_root: str, zone: str = "UTC") -> DataFrame:
     """Read documents with the explicit nested schema, write points, replace the profile."""
     docs = spark.read.schema(schema_of("forecast_responses")).parquet(docs_path)

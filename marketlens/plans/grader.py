@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import parse_timestamp_micros
 from marketlens.operators import attempts as at
 from marketlens.session import join_path, materialize, new_run_folder
+from marketlens.sources.landed_json import read_json_responses
 from marketlens.sources.store import SnapshotStore, publish
 from marketlens.sources.tables import read_table, schema_of
 
@@ -84,12 +85,11 @@ def daily_run(spark: SparkSession, raw: DataFrame, start: str, end: str, out_roo
 
     Writes ``checks`` (warn-only report), upserts ``store`` and replaces ``daily_metrics``.
     """
-    parsed = parse_timestamp_micros(F.col("created_at"))
-    raw = raw.where((parsed >= F.lit(start).cast("timestamp_ntz"))
-                    & (parsed < F.lit(end).cast("timestamp_ntz")))
+    # The payload may hold another created_at, which counts, so it is read first.
     flat = at.flatten_attempts(raw)
+    flat = flat.where(at.in_range(parse_timestamp_micros(F.col("created_at")), start, end))
     typed = materialize(at.typed_attempts(flat))
-    report = at.check_report(raw, flat, typed,
+    report = at.check_report(flat, flat, typed,
                              as_of or str(spark.sql("select localtimestamp()").first()[0]))
     publish(report, join_path(out_root, "checks"))
     for row in spark.read.parquet(join_path(out_root, "checks")).where(~F.col("ok")).collect():
@@ -105,3 +105,33 @@ def attempts_daily_run(spark: SparkSession, root: str, start: str = "2024-02-01"
     raw = spark.read.schema(schema_of("grader_attempts")).parquet(
         join_path(root, "grader_attempts.parquet"))
     return daily_run(spark, raw, start, end, new_run_folder(spark, "grader"), CHECK_AS_OF)
+
+
+def load_json(spark: SparkSession, folder: str, start: str, end: str, store: SnapshotStore) -> DataFrame:
+    """Load landed API responses into the store: attempts with created_at in [start, end).
+
+    Attempts are keyed by their content, so overlapping responses and reruns change nothing.
+    """
+    raw = read_json_responses(spark, folder, schema_of("grader_attempts"))
+    typed = at.typed_attempts(at.flatten_attempts(raw))
+    store.upsert(materialize(typed.where(at.in_range(F.col("created_at"), start, end))))
+    return store.read()
+
+
+def attempts_learner_progress(spark: SparkSession, root: str) -> DataFrame:
+    """First successful submit per learner and exercise, and the attempts before it."""
+    return at.learner_progress(attempts_typed(spark, root))
+
+
+def exercise_report_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the progress of all learners and, from it, the report on exercises."""
+    out = out_root or new_run_folder(spark, "exercises")
+    publish(attempts_learner_progress(spark, root), join_path(out, "learner_progress"))
+    progress = spark.read.parquet(join_path(out, "learner_progress"))
+    publish(at.exercise_report(progress), join_path(out, "exercise_report"))
+    return spark.read.parquet(join_path(out, "exercise_report"))
+
+
+def study_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sittings of each learner without a break longer than the gap."""
+    return at.study_sessions(attempts_typed(spark, root), gap_minutes)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import classify, cleaning, marketing as mk, retail as rt, rfm
+from marketlens.operators import classify, cleaning, dashboard as db, marketing as mk, retail as rt, rfm
 from marketlens.session import join_path, materialize, new_run_folder, shuffle_partitions
 from marketlens.sources import jdbc
 from marketlens.sources.store import SnapshotStore, publish, write_tables
@@ -73,6 +73,30 @@ def export_clean_tables(spark: SparkSession, root: str, out_root: str | None = N
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
+def dashboard_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write all dashboard tables and the sales by every slice of the audience; return the sales."""
+    out = out_root or new_run_folder(spark, "dashboard")
+    users_raw = read_table(spark, root, "shop_users_raw")
+    users = materialize(cleaning.clean_users(users_raw, AS_OF))
+    purchases = materialize(cleaning.stored_purchases(users_raw, read_table(spark, root, "shop_purchases_raw"), AS_OF))
+    period = ("2024-01-01", "2024-07-01")
+    tables = {
+        "age_distribution": db.age_distribution(users),
+        "profession_share": db.profession_share(users),
+        "user_growth": db.user_growth(users),
+        "engagement_kpis": db.engagement_kpis(users, purchases, *period),
+        "spend_per_user": db.spend_per_user(purchases),
+        "audience_segments": db.audience_segments(users, purchases),
+        "sales_in_period": db.sales_in_period(purchases, *period),
+        "category_share": db.category_share(purchases),
+        "top_buyers": db.top_buyers(users, purchases),
+        "sliced_sales": db.sliced_sales(users, purchases),
+    }
+    for name, table in tables.items():
+        publish(table, join_path(out, name))
+    return spark.read.parquet(join_path(out, "sliced_sales")).drop("sliced_by")
+
+
 USER_COLUMNS = {"ID": "BIGINT", "NAME": "VARCHAR(32000)", "AGE": "DOUBLE", "CITY": "VARCHAR(4000)",
                 "PROFESSION": "VARCHAR(4000)", "JOIN_DATE": "TIMESTAMP"}
 USERS_DDL = ", ".join(f"{c} {t}" + (" NOT NULL" if c == "ID" else "") for c, t in USER_COLUMNS.items())

@@ -54,6 +54,11 @@ def rfm_actions(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return rfm.rfm_actions(rfm_scores(spark, root, as_of))
 
 
+def rfm_segment_trends(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Buyers and share of buyers per RFM code at the end of each month of purchases."""
+    return rfm.segment_trends(stored_purchases(spark, root, as_of))
+
+
 def _category_revenue(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("category").agg(F.sum("amount").cast("double").alias("revenue"))
 

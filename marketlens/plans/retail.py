@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import retail as rt
+from marketlens.operators import baskets, retail as rt
 from marketlens.sources.tables import read_table
 
 DAY = "2022-01-13"
@@ -52,6 +52,11 @@ def abc_xyz_by_product(spark: SparkSession, root: str) -> DataFrame:
     return rt.abc_xyz_by_product(read_table(spark, root, "receipt_lines"))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products found on the same receipts, and how much more often than chance."""
+    return baskets.products_bought_together(read_table(spark, root, "receipt_lines"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names), used by the tests.
 UNITS_BY_CATEGORY_SQL = """
 SELECT p.level1, SUM(l.quantity) AS units
@@ -77,3 +82,15 @@ TOP_CATEGORY_SQL = """
 SELECT p.level1, SUM(l.quantity) AS units
 FROM receipt_lines l JOIN products p USING (product_id) GROUP BY 1 ORDER BY units DESC, level1 LIMIT 1
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (SELECT DISTINCT order_id, product_id FROM receipt_lines),
+alone AS (SELECT product_id, COUNT(*) AS n FROM items GROUP BY 1),
+pairs AS (SELECT a.product_id AS a, b.product_id AS b, COUNT(*) AS n
+          FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2),
+receipts AS (SELECT COUNT(DISTINCT order_id) AS n FROM items)
+SELECT a AS product_a, b AS product_b, pairs.n AS receipts, x.n AS receipts_a, y.n AS receipts_b,
+       pairs.n / receipts.n AS support, pairs.n / x.n AS confidence_ab, pairs.n / y.n AS confidence_ba,
+       pairs.n * receipts.n / (x.n * y.n) AS lift
+FROM pairs JOIN alone x ON x.product_id = a JOIN alone y ON y.product_id = b CROSS JOIN receipts
+"""
