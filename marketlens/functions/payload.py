@@ -24,22 +24,58 @@ def _token_pattern(token: str) -> str:
     return rf"(?s)\G((?:{other})*+){token}(?=\s*+[,}}\]])"
 
 
+def _outside_quotes(mark: str, before: str = "") -> str:
+    """A character that stands outside quoted text, and all text since the last one as group 1."""
+    other = rf"[^'\"{mark}]++|{_QUOTED}" + (rf"|{mark}(?!{before})" if before else "")
+    return rf"(?s)\G((?:{other})*+){mark}" + (f"(?={before})" if before else "")
+
+
+def _dictionary(depth: int) -> str:
+    """One dictionary with balanced braces, nested up to ``depth`` levels."""
+    inner = f"|{_dictionary(depth - 1)}" if depth else ""
+    return rf"\{{(?:[^'\"{{}}]++|{_QUOTED}{inner})*+\}}"
+
+
+_ONE_DICTIONARY = rf"(?s)\A\s*+{_dictionary(4)}\s*+\z"
+_CLOSING = r"\s*+[}\])]"
+
+
+_BYTE_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+
+
 def python_literal_to_json(col: Column) -> Column:
-    text = col
+    """Bare tokens, byte escapes, trailing commas and tuples in the spelling of JSON.
+
+    Each step is applied only to text that may need it, as most payloads are long and plain.
+    """
+    spelled = col
     for token, json_token in _PY_TO_JSON:
-        text = F.when(text.contains(token),
-                      F.regexp_replace(text, _token_pattern(token), f"$1{json_token}")).otherwise(text)
-    return text
+        spelled = F.regexp_replace(spelled, _token_pattern(token), f"$1{json_token}")
+    text = F.when(col.rlike("|".join(token for token, _ in _PY_TO_JSON)), spelled).otherwise(col)
+    rare = text
+    for pattern, replacement in ((_BYTE_ESCAPE, r"$1\\u00$2"), (_outside_quotes(",", _CLOSING), "$1"),
+                                 (_outside_quotes(r"\("), "$1["), (_outside_quotes(r"\)"), "$1]")):
+        rare = F.regexp_replace(rare, pattern, replacement)
+    return F.when(col.rlike(rf"\\x|[()]|,{_CLOSING}"), rare).otherwise(text)
+
+
+def _last_of_equal_keys(payload: Column) -> Column:
+    keys = F.array_distinct(F.map_keys(payload))
+    last = lambda key: F.element_at(F.filter(F.map_entries(payload), lambda entry: entry["key"] == key), -1)["value"]
+    return F.when(F.size(keys) < F.size(payload), F.map_from_arrays(keys, F.transform(keys, last))).otherwise(payload)
 
 
 def payload_map(col: Column) -> Column:
     """The payload as ``map<string,string>``: values are the text of each literal.
 
-    Text after the closing brace makes the payload malformed.
+    Text around the dictionary, or nesting of more than five levels, makes the payload malformed.
+    Of equal keys, the last one counts.
     """
     parsed = F.from_json(python_literal_to_json(col), "map<string,string>",
-                         {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    return F.when(col.rlike(r"\}\s*\z"), parsed)
+                         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"})
+    # As the argument of a function, the payload is parsed once, however often it is used.
+    single = F.transform(F.array(parsed), _last_of_equal_keys)[0]
+    return F.when(col.rlike(_ONE_DICTIONARY), single)
 
 
 def payload_value(payload: Column, key: str) -> Column:

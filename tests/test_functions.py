@@ -28,10 +28,11 @@ def test_parse_date_month_first_then_day_first(spark):
 
 def test_parse_timestamp_fraction(spark):
     df = spark.createDataFrame([("2024-03-04 10:11:12.123456",), ("2024-03-04 10:11:12",),
-                                ("2024-03-04T10:11:12",), ("2024-03-04 10:11:12.1234567",)], "s string")
+                                ("2024-03-04T10:11:12",), ("2024-03-04 10:11:12.1234567",),
+                                ("2024-01-01 00:00:00\n",)], "s string")
     got = [r[0] for r in df.select(parse_timestamp_micros(F.col("s"))).collect()]
     assert got == [dt.datetime(2024, 3, 4, 10, 11, 12, 123456), dt.datetime(2024, 3, 4, 10, 11, 12),
-                   None, None]
+                   None, None, None]
 
 
 def test_clock_does_not_wrap(spark):
@@ -66,3 +67,14 @@ def test_payload_literal(spark):
     assert got[1:5] == [None, None, None, None]
     assert got[5] == {"lis_result_sourcedid": "x", "n": "3"}
     assert got[6] == {"a": "x, None, y", "b": None} and got[7] is None
+
+
+def test_payload_is_read_like_a_python_literal(spark):
+    # Made-up payloads for the test.
+    cases = {"{'attempt_type': 'run', 'attempt_type': 'submit'}": {"attempt_type": "submit"},
+             "{'a': 'x'} {'b': 'y'}": None, "{'a': {'b': {'c': '}'}}} ": {"a": '{"b":{"c":"}"}}'},
+             "{'a': 1, }": {"a": "1"}, "{'a': 'x, }', 'b': (1, 'y(,)'),}": {"a": "x, }", "b": '[1,"y(,)"]'},
+             r"{'a': 'x\xa0y', 'b': 'c\\xa0', 'c': 'it\'s'}": {"a": "x\u00a0y", "b": "c\\xa0", "c": "it's"},
+             "{'a': 'line\nbreak'}": None}
+    frame = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "i int, p string")
+    assert [row[1] for row in frame.select("i", payload_map(F.col("p"))).orderBy("i").collect()] == list(cases.values())
