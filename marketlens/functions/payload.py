@@ -37,6 +37,8 @@ def _dictionary(depth: int) -> str:
 
 
 _ONE_DICTIONARY = rf"(?s)\A\s*+{_dictionary(4)}\s*+\z"
+#: Nearly all payloads have one pair of braces, which is quicker to see.
+_FLAT_DICTIONARY = r"\A\s*+\{[^{}]*+\}\s*+\z"
 _CLOSING = r"\s*+[}\])]"
 
 
@@ -48,15 +50,16 @@ def python_literal_to_json(col: Column) -> Column:
 
     Each step is applied only to text that may need it, as most payloads are long and plain.
     """
-    spelled = col
+    text = col
     for token, json_token in _PY_TO_JSON:
-        spelled = F.regexp_replace(spelled, _token_pattern(token), f"$1{json_token}")
-    text = F.when(col.rlike("|".join(token for token, _ in _PY_TO_JSON)), spelled).otherwise(col)
+        text = F.when(col.contains(token),
+                      F.regexp_replace(text, _token_pattern(token), f"$1{json_token}")).otherwise(text)
     rare = text
     for pattern, replacement in ((_BYTE_ESCAPE, r"$1\\u00$2"), (_outside_quotes(",", _CLOSING), "$1"),
                                  (_outside_quotes(r"\("), "$1["), (_outside_quotes(r"\)"), "$1]")):
         rare = F.regexp_replace(rare, pattern, replacement)
-    return F.when(col.rlike(rf"\\x|[()]|,{_CLOSING}"), rare).otherwise(text)
+    needed = col.contains("\\x") | col.contains("(") | col.contains(")") | col.rlike(f",{_CLOSING}")
+    return F.when(needed, rare).otherwise(text)
 
 
 def _last_of_equal_keys(payload: Column) -> Column:
@@ -75,7 +78,7 @@ def payload_map(col: Column) -> Column:
                          {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"})
     # As the argument of a function, the payload is parsed once, however often it is used.
     single = F.transform(F.array(parsed), _last_of_equal_keys)[0]
-    return F.when(col.rlike(_ONE_DICTIONARY), single)
+    return F.when(col.rlike(_FLAT_DICTIONARY) | col.rlike(_ONE_DICTIONARY), single)
 
 
 def payload_value(payload: Column, key: str) -> Column:

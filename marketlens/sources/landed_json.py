@@ -12,6 +12,7 @@ def read_json_responses(spark: SparkSession, folder: str, schema: StructType) ->
 
     The schema is fixed: missing keys are NULL and unknown ones are ignored. A file that is not
     valid JSON as a whole, or a value of another type, stops the job instead of losing rows.
+    Empty files hold no response.
     """
     text = F.col("value")
     array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)

@@ -155,7 +155,7 @@ def test_landed_attempts_load_once(spark, tmp_path):
         assert loaded.count() == 3
 
 
-@pytest.mark.parametrize("text", ['[{"user_id": "a"}, {"user_id":', "<html>Too many requests</html>", '[{"user_id": "a"}] and more', "", "[] []"])
+@pytest.mark.parametrize("text", ['[{"user_id": "a"}, {"user_id":', "<html>Too many requests</html>", '[{"user_id": "a"}] and more', "[] []"])
 def test_broken_response_stops_the_load(spark, tmp_path, text):
     (tmp_path / "0.json").write_text(text)
     with pytest.raises(Exception):
