@@ -118,11 +118,16 @@ def with_keys(words: DataFrame, order: dict[str, int]) -> DataFrame:
                 grams = sorted((order[word[i:i + GRAM]], i) for i in range(len(word) - GRAM + 1))
                 last = grams[PREFIX_GRAMS - 1][0]
                 prefix = [gram for gram in grams if gram[0] <= last]
-                rows.append((word, n, last, prefix_keys(word, prefix), pivot_keys(word, choose_pivots(prefix, 2))))
-            yield pd.DataFrame(rows, columns=["word", "n", "last", "prefix", "pivots"])
-
-    return words.mapInPandas(run, "word string, n long, last int, prefix array<struct<key: long, first: int, final: int>>, "
-                                  "pivots array<struct<key: long, at: int>>")
+                pivots = pivot_keys(word, choose_pivots(prefix, 2))
+                rows.append((word, n, last, *zip(*prefix_keys(word, prefix)), *zip(*pivots)))
+            yield pd.DataFrame(rows, columns=["word", "n", "last", "key", "first", "final", "pivot_key", "at"])
+
+    # Plain arrays pass from Python much faster than arrays of structs.
+    longs = "array<long>"
+    keyed = words.mapInPandas(run, f"word string, n long, last int, key {longs}, first {longs}, final {longs}, "
+                                   f"pivot_key {longs}, at {longs}")
+    return keyed.select("word", "n", "last", F.arrays_zip("key", "first", "final").alias("prefix"),
+                        F.arrays_zip(F.col("pivot_key").alias("key"), "at").alias("pivots"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
