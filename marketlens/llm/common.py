@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.session import new_run_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,9 +17,19 @@ def stored(df: DataFrame) -> DataFrame:
     Its lineage ends there, so a lost executor costs a read, not a recomputation, and its
     size is known, so Spark can choose how to join it.
     """
-    path = new_run_folder(df.sparkSession, "corpus")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_folder(spark, "corpus")
+    # The shuffle files of this write serve no later step: free their disk at once.
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words(text: Column) -> Column:

@@ -4,20 +4,21 @@ Exact copies are found for every line that is not blank. Lines of at least twelv
 are also compared with each other as sets of shingles: the twelve characters from each
 character on. Two lines are similar if their sets have a Jaccard similarity of 0.8.
 
-MinHash signatures are cut into bands; lines that agree in a band are candidates. Signatures of
-short lines are taken over all shingles. Those of long lines are taken over the shingles at word
-starts (from each character on in scripts without spaces, and late in very long words), which
-are a sixth as many; lines of a length between have both. At a similarity of 0.8, sixteen bands
-of three values miss one pair in 100,000, at 0.7 one in 1,000: the margin for word starts, which
-can differ a little more than the whole sets.
+A MinHash signature has sixteen bands, each with the three smallest shingles in an order of its
+own; lines that agree in a band are candidates. Signatures of short lines are taken over all
+shingles. Those of long lines are taken over the shingles at word starts (from each character on
+in scripts without spaces, and late in very long words), which are a sixth as many; lines of a
+length between have both. At a similarity of 0.8, the bands miss one pair in 100,000, at 0.7 one
+in 1,000: the margin for word starts, which can differ a little more than the whole sets.
 
 In each bucket of a band, the two lines with the smallest and largest id are compared with all
 others by exact Jaccard similarity, and the links are followed to components. That settles a
 bucket of near copies in as many comparisons as it has lines. Where a bucket still holds
-several components, lines of different ones are compared if they share one of their rarest
-shingles: of two sets at the wanted similarity, each has a common element among its rarest
-fifth, so no link is lost. Equal lines share one id, so a line that stands in many documents is
-compared once. Of each component, the first occurrence by doc_id and line number stays.
+several components, lines of different ones are compared if they share one of their first
+shingles in the order of hashes: of two sets at the wanted similarity, each has a common element
+among its first fifth in any fixed order, so no link is lost. Equal lines share one id, so a
+line that stands in many documents is compared once. Of each component, the first occurrence by
+doc_id and line number stays.
 
 Blank lines are left alone. NULL text has no lines. Documents that lose all their lines are
 dropped; those that had none stay. Line ids are 64-bit hashes. Rows that repeat a doc_id are
@@ -65,23 +66,29 @@ def shingle_set(line: Column) -> Column:
     return F.array_distinct(shingle_hashes(line))
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """One row per distinct line and band: line_id and band, a hash of some MinHash values.
+def smallest(hashes: Column, seed: int) -> Column:
+    """The smallest hashes in an order given by the seed."""
+    return F.slice(F.sort_array(F.transform(hashes, lambda value: F.hash(value, F.lit(seed)))), 1, ROWS)
 
-    XOR with a constant reorders the shingle hashes, so each constant gives one MinHash.
-    """
+
+def bands_of(hashes: Column) -> Column:
+    """One key for each band, from the smallest shingle hashes in an order of the band's own."""
     draws = random.Random(11)
-    orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
+    return F.when(F.size(hashes) > 0, F.array(*[
+        F.xxhash64(F.lit(band), smallest(hashes, draws.getrandbits(31))) for band in range(BANDS)]))
+
+
+def band_keys(lines: DataFrame) -> DataFrame:
+    """One row per distinct line and band: line_id and band, a hash of some MinHash values."""
     line, size = F.col("line"), F.length("line")
-    samples = F.array(F.when(size < SHORT, shingles(line)), F.when(size >= LONG, shingles(line, WORD_START)))
-    parts = lines.select("line_id", F.posexplode_outer(samples).alias("sample", "shingles")).select(
-        "line_id", "sample", F.explode_outer("shingles").alias("shingle")).filter("shingle IS NOT NULL")
-    signed = parts.select("line_id", "sample", F.hash("shingle").alias("h")).groupBy("line_id", "sample").agg(*[
-        F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
-    keys = [F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
-            for band in range(BANDS)]
-    return stored(signed.select("line_id", F.array(*keys).alias("bands"))).select(
-        "line_id", F.explode("bands").alias("band"))
+    short, long = (F.array_distinct(F.transform(shingles(line, pattern), lambda shingle: F.hash(shingle)))
+                   for pattern in (SHINGLE, WORD_START))
+    samples = lines.select("line_id", F.when(size < SHORT, short).alias("short"),
+                           F.when(size >= LONG, long).alias("long"))
+    none = F.array().cast("array<bigint>")
+    signed = samples.select("line_id", F.concat(
+        *[F.coalesce(bands_of(F.col(sample)), none) for sample in ("short", "long")]).alias("bands"))
+    return stored(signed.dropDuplicates(["line_id"])).select("line_id", F.explode("bands").alias("band"))
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
@@ -111,30 +118,30 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("size_a") + F.col("size_b")) - 1e-6).select("a", "b")
 
 
-def rarest_shingles(texts: DataFrame) -> DataFrame:
-    """line_id and seed: so many of a line's rarest shingles that similar lines share one."""
-    parts = stored(texts.select("line_id", F.explode(shingle_set(F.col("line"))).alias("seed")))
-    uses = parts.groupBy("seed").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = parts.join(uses, "seed").groupBy("line_id").agg(
-        F.sort_array(F.collect_list(F.struct("uses", "seed"))).alias("seeds"))
-    enough = F.size("seeds") - F.ceil(SIMILARITY * F.size("seeds") - 1e-6) + 1
-    return ranked.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))["seed"]).alias("seed"))
+def first_shingles(texts: DataFrame) -> DataFrame:
+    """line_id and seed: so many of a line's shingles, in the order of their hashes, that similar lines share one."""
+    sets = texts.select("line_id", "size", F.sort_array(shingle_set(F.col("line"))).alias("seeds"))
+    enough = F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1
+    return sets.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))).alias("seed"))
 
 
 def pairs_between_components(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a bucket that are not linked yet and share one of their rarest shingles."""
+    """Pairs (a, b) of a bucket that are not linked yet and share one of their first shingles."""
     placed = members.join(roots, F.col("line_id") == F.col("node"), "left").select(
         "band", "line_id", F.coalesce("root", "line_id").alias("root"))
-    # Two lines alone in a bucket are its ends, which have been compared.
+    # Two lines alone in a bucket are its ends, which have been compared. Of buckets with the same lines, one is enough.
     mixed = placed.groupBy("band").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("lines"))
-    mixed = mixed.filter("first < last AND lines > 2").select("band")
+        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("lines"),
+        F.bit_xor(F.xxhash64("line_id")).alias("content"))
+    mixed = mixed.filter("first < last AND lines > 2").groupBy("first", "last", "lines", "content").agg(
+        F.min("band").alias("band")).select("band")
     open_ones = stored(placed.join(mixed, "band", "left_semi"))
-    seeds = rarest_shingles(texts.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
-    seeded = stored(open_ones.join(seeds, "line_id"))
-    left, right = (seeded.select("band", "seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
+    seeds = first_shingles(texts.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
+    seeded = stored(open_ones.join(seeds, "line_id").select(
+        F.xxhash64("band", "seed").alias("seed"), "line_id", "root"))
+    left, right = (seeded.select("seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
                    for name in "ab")
-    return left.join(right, ["band", "seed"]).filter("a < b AND root_a <> root_b").select("a", "b")
+    return left.join(right, "seed").filter("a < b AND root_a <> root_b").select("a", "b")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
