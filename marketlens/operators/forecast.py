@@ -71,3 +71,22 @@ def point_revisions(docs: DataFrame) -> DataFrame:
     return points.where("point_ts IS NOT NULL").select(
         "city_name", "point_ts", "doc_id", "fetched_at", F.row_number().over(order).cast("long").alias("revision"),
         "temp", change("temp").alias("temp_change"), "speed_wind_s", change("speed_wind_s").alias("wind_change"))
+
+
+def daily_outlook(docs: DataFrame) -> DataFrame:
+    """Lowest and highest temperature and strongest wind per place and local day.
+
+    Of all forecasts for a place and time only the newest counts, its gaps included.
+    """
+    number = lambda value: F.when(~F.isnan(value), value)
+    points = usable_documents(docs).select(
+        F.col("city.name").alias("city_name"), F.coalesce("city.timezone", F.lit(0)).alias("offset"),
+        "fetched_at", "doc_id", F.posexplode("list").alias("place", "p")).where("p.dt IS NOT NULL")
+    newest = points.groupBy("city_name", F.col("p.dt").alias("dt")).agg(F.max_by(
+        F.struct("offset", F.col("p.main.temp").alias("temp"), F.col("p.wind.speed").alias("wind")),
+        F.struct("fetched_at", "doc_id", "place")).alias("now"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    local = F.timestamp_add("SECOND", F.col("dt") + F.col("now.offset"), epoch)
+    return newest.groupBy("city_name", F.to_date(local).alias("date")).agg(
+        F.count(F.lit(1)).alias("points"), F.min(number(F.col("now.temp"))).alias("min_temp"),
+        F.max(number(F.col("now.temp"))).alias("max_temp"), F.max(number(F.col("now.wind"))).alias("max_wind"))

@@ -24,6 +24,11 @@ def forecast_point_revisions(spark: SparkSession, root: str) -> DataFrame:
     return fc.point_revisions(read_table(spark, root, "forecast_responses"))
 
 
+def daily_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature range and strongest wind per place and local day, from the newest forecast."""
+    return fc.daily_outlook(read_table(spark, root, "forecast_responses"))
+
+
 def load_json(spark: SparkSession, folder: str, out_root: str, zone: str = "UTC") -> DataFrame:
     """Write the point series of landed JSON forecasts, each a nested document or an array of them."""
     docs = read_json_responses(spark, folder, schema_of("forecast_responses"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import classify, cleaning, rfm
+from marketlens.operators import classify, cleaning, cohorts, rfm
 from marketlens.session import materialize
 from marketlens.sources.tables import read_table
 
@@ -59,6 +59,16 @@ def rfm_segment_trends(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame
     return rfm.segment_trends(stored_purchases(spark, root, as_of))
 
 
+def buyer_value_by_cohort(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """What buyers have spent by each month after their first purchase."""
+    return cohorts.buyer_value(stored_purchases(spark, root, as_of))
+
+
+def xyz_calendar_months(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Demand stability per category over calendar months, months without sales as zero."""
+    return cohorts.calendar_stability(stored_purchases(spark, root, as_of))
+
+
 def _category_revenue(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("category").agg(F.sum("amount").cast("double").alias("revenue"))
 
