@@ -4,12 +4,12 @@ Exact copies are found for every line that is not blank. Lines of at least twelv
 are also compared with each other as sets of shingles: the twelve characters from each
 character on. Two lines are similar if their sets have a Jaccard similarity of 0.8.
 
-A MinHash signature has sixteen bands, each with the three smallest shingles in an order of its
-own; lines that agree in a band are candidates. Signatures of short lines are taken over all
-shingles. Those of long lines are taken over the shingles at word starts (from each character on
-in scripts without spaces, and late in very long words), which are a sixth as many; lines of a
-length between have both. At a similarity of 0.8, the bands miss one pair in 100,000, at 0.7 one
-in 1,000: the margin for word starts, which can differ a little more than the whole sets.
+MinHash signatures are cut into bands; lines that agree in a band are candidates. Signatures of
+short lines are taken over all shingles. Those of long lines are taken over the shingles at word
+starts (from each character on in scripts without spaces, and late in very long words), which
+are a sixth as many; lines of a length between have both. At a similarity of 0.8, sixteen bands
+of three values miss one pair in 100,000, at 0.7 one in 1,000: the margin for word starts, which
+can differ a little more than the whole sets.
 
 In each bucket of a band, the two lines with the smallest and largest id are compared with all
 others by exact Jaccard similarity, and the links are followed to components. That settles a
@@ -66,29 +66,25 @@ def shingle_set(line: Column) -> Column:
     return F.array_distinct(shingle_hashes(line))
 
 
-def smallest(hashes: Column, seed: int) -> Column:
-    """The smallest hashes in an order given by the seed."""
-    return F.slice(F.sort_array(F.transform(hashes, lambda value: F.hash(value, F.lit(seed)))), 1, ROWS)
-
+def band_keys(lines: DataFrame) -> DataFrame:
+    """One row per distinct line and band: line_id and band, a hash of some MinHash values.
 
-def bands_of(hashes: Column) -> Column:
-    """One key for each band, from the smallest shingle hashes in an order of the band's own."""
+    XOR with a constant reorders the shingle hashes, so each constant gives one MinHash.
+    """
     draws = random.Random(11)
-    return F.when(F.size(hashes) > 0, F.array(*[
-        F.xxhash64(F.lit(band), smallest(hashes, draws.getrandbits(31))) for band in range(BANDS)]))
-
-
-def band_keys(lines: DataFrame) -> DataFrame:
-    """One row per distinct line and band: line_id and band, a hash of some MinHash values."""
+    orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
     line, size = F.col("line"), F.length("line")
-    short, long = (F.array_distinct(F.transform(shingles(line, pattern), lambda shingle: F.hash(shingle)))
+    short, long = (F.transform(shingles(line, pattern), lambda shingle: F.hash(shingle))
                    for pattern in (SHINGLE, WORD_START))
-    samples = lines.select("line_id", F.when(size < SHORT, short).alias("short"),
-                           F.when(size >= LONG, long).alias("long"))
-    none = F.array().cast("array<bigint>")
-    signed = samples.select("line_id", F.concat(
-        *[F.coalesce(bands_of(F.col(sample)), none) for sample in ("short", "long")]).alias("bands"))
-    return stored(signed.dropDuplicates(["line_id"])).select("line_id", F.explode("bands").alias("band"))
+    samples = F.array(F.when(size < SHORT, short), F.when(size >= LONG, long))
+    parts = lines.select("line_id", F.posexplode_outer(samples).alias("sample", "hashes")).select(
+        "line_id", "sample", F.explode_outer("hashes").alias("h")).filter("h IS NOT NULL")
+    signed = parts.groupBy("line_id", "sample").agg(*[
+        F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
+    keys = [F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
+            for band in range(BANDS)]
+    return stored(signed.select("line_id", F.array(*keys).alias("bands"))).select(
+        "line_id", F.explode("bands").alias("band"))
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
@@ -137,8 +133,8 @@ def pairs_between_components(members: DataFrame, roots: DataFrame, texts: DataFr
         F.min("band").alias("band")).select("band")
     open_ones = stored(placed.join(mixed, "band", "left_semi"))
     seeds = first_shingles(texts.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
-    seeded = stored(open_ones.join(seeds, "line_id").select(
-        F.xxhash64("band", "seed").alias("seed"), "line_id", "root"))
+    # Both sides of the join below are the same rows, which Spark shuffles once.
+    seeded = open_ones.join(seeds, "line_id").select(F.xxhash64("band", "seed").alias("seed"), "line_id", "root")
     left, right = (seeded.select("seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
                    for name in "ab")
     return left.join(right, "seed").filter("a < b AND root_a <> root_b").select("a", "b")
