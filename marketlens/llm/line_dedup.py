@@ -14,11 +14,13 @@ can differ a little more than the whole sets.
 In each bucket of a band, the two lines with the smallest and largest id are compared with all
 others by exact Jaccard similarity, and the links are followed to components. That settles a
 bucket of near copies in as many comparisons as it has lines. Where a bucket still holds
-several components, lines of different ones are compared if they share one of their first
-shingles in the order of hashes: of two sets at the wanted similarity, each has a common element
-among its first fifth in any fixed order, so no link is lost. Equal lines share one id, so a
-line that stands in many documents is compared once. Of each component, the first occurrence by
-doc_id and line number stays.
+several components, lines of different ones are compared: all of them in a bucket of few lines,
+else those that share one of their first shingles in the order of hashes. Of two sets at the
+wanted similarity, each has a common element among its first fifth in any fixed order, so no
+link is lost. A sketch of 512 parity bits per line rules out most pairs before their texts are
+joined; it never rules out a similar one. Equal lines share one id, so a line that stands in
+many documents is compared once. Of each component, the first occurrence by doc_id and line
+number stays.
 
 Blank lines are left alone. NULL text has no lines. Documents that lose all their lines are
 dropped; those that had none stay. Line ids are 64-bit hashes. Rows that repeat a doc_id are
@@ -41,6 +43,8 @@ BANDS, ROWS = 16, 3
 #: Lines from LONG characters on have a signature over word starts, those below SHORT one over
 #: all shingles. Lines of similar sets differ by less than the overlap, or repeat themselves.
 LONG, SHORT = 96, 120
+#: Lines of a bucket that are compared with each other without looking for common shingles first.
+FEW = 32
 SHINGLE = rf"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."
 #: Up to U+0DFF, scripts have spaces between words; from the 17th letter of a word on, each counts.
 WORD_START = (rf"(?s)(?=([^\x20\x09-\x0D].{{{SHINGLE_LENGTH - 1}}}))"
@@ -70,6 +74,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
     """One row per distinct line and band: line_id and band, a hash of some MinHash values.
 
     XOR with a constant reorders the shingle hashes, so each constant gives one MinHash.
+    Lines are brought together once; their shingles are then aggregated where they are cut.
     """
     draws = random.Random(11)
     orders = [draws.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
@@ -77,79 +82,107 @@ def band_keys(lines: DataFrame) -> DataFrame:
     short, long = (F.transform(shingles(line, pattern), lambda shingle: F.hash(shingle))
                    for pattern in (SHINGLE, WORD_START))
     samples = F.array(F.when(size < SHORT, short), F.when(size >= LONG, long))
-    parts = lines.select("line_id", F.posexplode_outer(samples).alias("sample", "hashes")).select(
+    distinct = lines.filter(size >= SHINGLE_LENGTH).groupBy("line_id").agg(F.first("line").alias("line"))
+    parts = distinct.select("line_id", F.posexplode_outer(samples).alias("sample", "hashes")).select(
         "line_id", "sample", F.explode_outer("hashes").alias("h")).filter("h IS NOT NULL")
     signed = parts.groupBy("line_id", "sample").agg(*[
         F.min(F.col("h").bitwiseXOR(F.lit(order))).alias(f"m{i}") for i, order in enumerate(orders)])
     keys = [F.xxhash64(F.lit(band), *[f"m{band * ROWS + row}" for row in range(ROWS)])
             for band in range(BANDS)]
-    return stored(signed.select("line_id", F.array(*keys).alias("bands"))).select(
-        "line_id", F.explode("bands").alias("band"))
+    return signed.select("line_id", F.explode(F.array(*keys)).alias("band"))
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
-    """Lines that share a band with others: band, line_id, and the ends low and high."""
-    buckets = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
-    return keys.join(stored(buckets.filter("low < high")), "band")
+    """Lines that share a band with others: band, line_id, the ends low and high, and the number of lines."""
+    # Both uses read one shuffle. Few buckets hold two lines, so they are the side to hash.
+    keys = keys.repartition("band")
+    buckets = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
+                                       F.count(F.lit(1)).alias("lines"))
+    return keys.join(buckets.filter("low < high").hint("shuffle_hash"), "band")
 
 
 def member_texts(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """line_id, line and size (different shingles) of the lines in buckets.
+    """line_id and line of the lines in buckets.
 
     The shingle sets themselves would take far more room than the lines.
     """
-    texts = (lines.select("line_id", "line").join(members.select("line_id").distinct(), "line_id", "left_semi")
-             .dropDuplicates(["line_id"]))
-    return texts.withColumn("size", F.size(shingle_set(F.col("line"))))
+    return (lines.select("line_id", "line").join(members.select("line_id").distinct(), "line_id", "left_semi")
+            .dropDuplicates(["line_id"]))
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity."""
-    both = pairs.distinct().join(texts.toDF("a", "line_a", "size_a"), "a").join(
-        texts.toDF("b", "line_b", "size_b"), "b")
-    # Sets of too different sizes cannot be similar, whatever they share.
-    both = both.filter(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
+def set_sketches(texts: DataFrame) -> DataFrame:
+    """line_id, size (different shingles) and sketch: 512 bits, each the parity of the shingles that fall on it.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    shingle = texts.select("line_id", F.explode(shingle_set(F.col("line"))).alias("h"))
+    parts = [F.expr(f"bit_xor(if((h & 7) = {part}, shiftleft(1L, int(shiftright(h, 3) & 63)), 0L))")
+             for part in range(8)]
+    names = [f"part{i}" for i in range(len(parts))]
+    return shingle.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("size"), *[part.alias(name) for part, name in zip(parts, names)]).select(
+        "line_id", "size", F.struct(*names).alias("sketch"))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity.
+
+    Most others are told apart by their sketches, without their texts.
+    """
+    both = pairs.distinct().join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(
+        sketches.toDF("b", "size_b", "sketch_b"), "b")
+    sizes = F.col("size_a") + F.col("size_b")
+    apart = sum(F.bit_count(F.col(f"sketch_a.part{i}").bitwiseXOR(F.col(f"sketch_b.part{i}"))) for i in range(8))
+    both = both.filter((F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
+                       & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * sizes + 1e-6))
+    both = both.select("a", "b", sizes.alias("sizes")).join(texts.toDF("a", "line_a"), "a").join(
+        texts.toDF("b", "line_b"), "b")
     shared = F.size(F.array_intersect(shingle_hashes(F.col("line_a")), shingle_hashes(F.col("line_b"))))
-    return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * (
-        F.col("size_a") + F.col("size_b")) - 1e-6).select("a", "b")
+    return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * F.col("sizes") - 1e-6).select("a", "b")
 
 
 def first_shingles(texts: DataFrame) -> DataFrame:
     """line_id and seed: so many of a line's shingles, in the order of their hashes, that similar lines share one."""
-    sets = texts.select("line_id", "size", F.sort_array(shingle_set(F.col("line"))).alias("seeds"))
-    enough = F.col("size") - F.ceil(SIMILARITY * F.col("size") - 1e-6) + 1
+    sets = texts.select("line_id", F.sort_array(shingle_set(F.col("line"))).alias("seeds"))
+    enough = F.size("seeds") - F.ceil(SIMILARITY * F.size("seeds") - 1e-6) + 1
     return sets.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))).alias("seed"))
 
 
 def pairs_between_components(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a bucket that are not linked yet and share one of their first shingles."""
+    """Pairs (a, b) of a bucket that are not linked yet.
+
+    In a bucket of up to FEW lines each line meets the others. In a larger one it meets only
+    those with which it shares one of its first shingles.
+    """
     placed = members.join(roots, F.col("line_id") == F.col("node"), "left").select(
-        "band", "line_id", F.coalesce("root", "line_id").alias("root"))
+        "band", "line_id", "lines", F.coalesce("root", "line_id").alias("root"))
     # Two lines alone in a bucket are its ends, which have been compared. Of buckets with the same lines, one is enough.
-    mixed = placed.groupBy("band").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("lines"),
-        F.bit_xor(F.xxhash64("line_id")).alias("content"))
-    mixed = mixed.filter("first < last AND lines > 2").groupBy("first", "last", "lines", "content").agg(
+    mixed = placed.filter("lines > 2").groupBy("band", "lines").agg(
+        F.min("root").alias("first"), F.max("root").alias("last"), F.bit_xor(F.xxhash64("line_id")).alias("content"))
+    mixed = mixed.filter("first < last").groupBy("first", "last", "lines", "content").agg(
         F.min("band").alias("band")).select("band")
     open_ones = stored(placed.join(mixed, "band", "left_semi"))
-    seeds = first_shingles(texts.join(open_ones.select("line_id").distinct(), "line_id", "left_semi"))
+    large = open_ones.filter(F.col("lines") > FEW)
+    seeds = first_shingles(texts.join(large.select("line_id").distinct(), "line_id", "left_semi"))
+    met = open_ones.filter(F.col("lines") <= FEW).select(F.col("band").alias("place"), "line_id", "root").union(
+        large.join(seeds, "line_id").select(F.xxhash64("band", "seed"), "line_id", "root"))
     # Both sides of the join below are the same rows, which Spark shuffles once.
-    seeded = open_ones.join(seeds, "line_id").select(F.xxhash64("band", "seed").alias("seed"), "line_id", "root")
-    left, right = (seeded.select("seed", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
+    left, right = (met.select("place", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
                    for name in "ab")
-    return left.join(right, "seed").filter("a < b AND root_a <> root_b").select("a", "b")
+    return left.join(right, "place").filter("a < b AND root_a <> root_b").select("a", "b")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """node (a line_id that has similar lines) and root (the smallest id of its component)."""
     members = stored(bucket_members(band_keys(lines)))
     texts = stored(member_texts(members, lines))
+    sketches = stored(set_sketches(texts))
     ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("line_id").alias("b"))
     links = stored(similar_pairs(ends.filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts))
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts, sketches))
     roots = connected_components(links)
     return connected_components(links.union(similar_pairs(
-        pairs_between_components(members, roots, texts), texts)))
+        pairs_between_components(members, roots, texts), texts, sketches)))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
