@@ -4,15 +4,16 @@ Pages are read as tokens: the containers that open, and blocks of text with the
 around them. Tokens of one host that occur equally often on each of its pages form an
 equivalence class. Classes found on nearly all pages are the template, if they nest: a class
 lies wholly between two neighbouring tokens of another or beside it. What the template does
-not fix are its slots. Of these, the slots of the article are returned; menus, headers,
-footers, sidebars, notices, adverts, forms and comments are known by their containers.
+not fix are its slots. Text in an article element is always part of the article, however often
+it recurs; beside it, and on pages without one, the slots are. Menus, headers, footers,
+sidebars, notices, adverts, forms and comments are known by their containers.
 
 Occurrence vectors are never built: each token adds up a hash of its (page, count) pairs, and
-equal sums mean equal vectors. Pages that are copies count once. Hosts with few pages have no
-template; there the containers decide alone.
+equal sums mean equal vectors. Pages that are copies count once. What repeats is known from
+MIN_PAGES different pages of a host on; with fewer, the containers decide alone.
 
 NULL html counts as empty and gives empty text. A NULL url is a host of its own. Repeated rows
-give repeated results.
+give repeated results. Pages are read whole, each in one task.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import join_groups, stored
 
-MIN_PAGES = 20
+MIN_PAGES = 5
 TEMPLATE_SHARE = 0.95
 #: Elements whose content is never text of the page.
 CODE = "script|style"
@@ -121,12 +122,11 @@ def token_of(path: str, text: str) -> int:
 
 
 def article_text(page: str | None, template: set[int]) -> str:
-    """Text of the article's slots, one block per line."""
+    """Text of the article and of the slots beside it, one block per line."""
     blocks = [(zone, text) for path, zone, text in read_page(page or "")
-              if text and zone != "outside" and token_of(path, text) not in template]
-    zones = {zone for zone, _ in blocks}
-    wanted = next((zone for zone in ("article", "main") if zone in zones), "body")
-    return "\n".join(text for zone, text in blocks if zone == wanted)
+              if text and (zone == "article" or zone != "outside" and token_of(path, text) not in template)]
+    marked = [text for zone, text in blocks if zone != "body"]
+    return "\n".join(marked or [text for _, text in blocks])
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:

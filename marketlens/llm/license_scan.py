@@ -6,7 +6,7 @@ automaton over all parts finds every place worth a look, and a bounded-error reg
 expression decides there. Where notices overlap, the one with the fewest errors stays.
 
 NULL and empty text have no words and no spans. Every row is scanned alone, so repeated rows
-give repeated results.
+give repeated results. Texts are scanned whole, in time proportional to their length.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -86,8 +87,9 @@ def fuzzy_matches(text: str, notices: tuple = NOTICES) -> list[tuple[int, int, i
     found = []
     for number, spans in windows.items():
         for start, end in spans:
+            # No match reaches past the window. One more character shows whether its last word ends there.
             found += [(sum(m.fuzzy_counts), *m.span(), number) for m in
-                      patterns[number].finditer(text, max(start, 0), min(end, len(text)))]
+                      patterns[number].finditer(text, max(start, 0), min(end + 1, len(text)))]
     taken: list[tuple[int, int, int, int]] = []
     reach = -1
     group: list[tuple[int, int, int, int]] = []
@@ -114,19 +116,21 @@ def scan_text(text: str | None, phrases: dict[str, str], notices: tuple) -> tupl
     words = (text or "").encode().lower().translate(SEPARATORS).split()
     joined = b" ".join(words)
     padded = b" " + joined + b" "
+    gaps = np.flatnonzero(np.frombuffer(padded, "u1") == 32)
     spans = []
     for phrase, label in phrases.items():
         wanted = f" {phrase} ".encode()
         at = padded.find(wanted)
         while at >= 0:
-            first = padded.count(b" ", 0, at)
+            first = int(np.searchsorted(gaps, at))
             spans.append((label, True, first, first + phrase.count(" ") + 1, 0, 1.0))
             at = padded.find(wanted, at + 1)
     plain = joined.decode(errors="replace")
+    gaps = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), "<u4") == 32)
     for errors, start, end, number in fuzzy_matches(plain, notices):
         notice, label, _ = notices[number]
-        first = plain.count(" ", 0, start)
-        spans.append((label, False, first, first + plain.count(" ", start, end) + 1, errors,
+        first, last = (int(place) for place in np.searchsorted(gaps, [start, end]))
+        spans.append((label, False, first, last + 1, errors,
                       1 - errors / len(notice)))
     return len(words), sorted(spans, key=lambda s: (s[2], s[3], s[0], s[1]))
 

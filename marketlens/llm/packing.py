@@ -7,12 +7,14 @@ length, so this step is equally small for any corpus. Patterns are then dealt ba
 pieces by their rank among the pieces of equal length.
 
 NULL text counts as empty: such a document is its closing token alone. Rows that repeat a
-doc_id are packed each; an empty table gives no pieces.
+doc_id are packed each; an empty table gives no pieces. Texts of any length are tokenised whole,
+each in one task; white space of any length within them is one token sequence like any other.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,17 +32,33 @@ SLOTS = "_length long, _from long, _to long, _each long, _sequence long, _offset
 #: How this vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKEN = ("<|endoftext|>", 50256)
+#: White space too long for the split pattern, which steps back through it character by character.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 
 @cache
-def load_encoder(vocabulary: bytes):
-    """Byte-pair encoder from the lines of a rank file: a base64 token and its id."""
+def load_encoders(vocabulary: bytes):
+    """Byte-pair encoders from the lines of a rank file (a base64 token and its id): for text, and for white space."""
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank)
              for token, rank in (line.split() for line in vocabulary.splitlines() if line)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=dict([SPECIAL_TOKEN]))
+    return [tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks,
+                              special_tokens=dict([SPECIAL_TOKEN])) for pattern in (SPLIT_PATTERN, r"\s+")]
+
+
+def token_ids(text: str, vocabulary: bytes) -> np.ndarray:
+    """Ids of a whole text, with the closing token."""
+    words, spaces = load_encoders(vocabulary)
+    parts, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # The last space before a word belongs to the word.
+        end = space.end() - (space.end() < len(text))
+        parts += [words.encode_to_numpy(text[at:space.start()], allowed_special="all"),
+                  spaces.encode_to_numpy(text[space.start():end])]
+        at = end
+    parts += [words.encode_to_numpy(text[at:], allowed_special="all"), [END_OF_DOCUMENT]]
+    return np.concatenate(parts).astype("<u4")
 
 
 def token_pieces(docs: DataFrame, vocabulary_file: str, keep: tuple[str, ...] = ("doc_id",),
@@ -54,12 +72,10 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, keep: tuple[str, ...] =
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(shared.value)
         for frame in frames:
             rows = []
             for *kept, text in frame.itertuples(index=False, name=None):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                ids = token_ids(text or "", shared.value)
                 rows += [(*kept, at, len(piece := ids[at:at + length]), len(ids), piece.tobytes())
                          for at in range(0, len(ids), length)]
             yield pd.DataFrame(rows, columns=[*keep, "start", "length", "doc_tokens", "ids"])

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -220,12 +222,83 @@ def test_only_whole_raw_elements_are_dropped(page):
     assert html_extract.article_text(page, set()) == "one\ntwo\nthree"
 
 
-def test_article_without_the_template_of_its_host(spark):
-    page = ('<body><nav>menu</nav><article><h1>T{0} &amp; more</h1><p>One<br>two {0}<p>Written by the team'
-            '<div class="share-box">x</div></article><footer>f</footer>')
-    pages = spark.createDataFrame([(i, "http://h.example/a", page.format(i)) for i in range(30)]
-                                  + [(30, "http://other.example/", page.format(30)), (31, None, None)],
-                                  "page_id long, url string, html string")
+def test_template_of_a_host_is_removed_beside_articles_only(spark):
+    marked = ('<body><nav>menu</nav><main><h1>T{0} &amp; more</h1><p>Read in two minutes<article><h2>Summary</h2>'
+              '<p>One<br>two {0}<div class="share-box">x</div></article></main><footer>f</footer>')
+    plain = "<body><p>Welcome to our pages<p>Text {0}<p>All our pages are free</body>"
+    pages = spark.createDataFrame(
+        [(i, "http://h.example/a", marked.format(i)) for i in range(6)]
+        + [(i, "http://plain.example/a", plain.format(i)) for i in range(10, 16)]
+        + [(30, "http://other.example/", plain.format(30)), (31, None, None)],
+        "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in html_extract.main_texts(pages).collect()}
-    assert texts[3] == "T3 & more\nOne two 3" and texts[31] == ""
-    assert texts[30] == "T30 & more\nOne two 30\nWritten by the team"
+    assert texts[3] == "T3 & more\nSummary\nOne two 3" and texts[12] == "Text 12" and texts[31] == ""
+    assert texts[30] == "Welcome to our pages\nText 30\nAll our pages are free"
+    assert html_extract.main_texts(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["a b" + " " * 2_000_000 + "c d", "x" + "\n" * 150_000, " " * 120_000 + "\x1c\n x"])
+def test_very_long_white_space_is_tokenised_like_any_other(text):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ids = packing.token_ids(text, file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_licenses_in_a_very_long_text():
+    notice = "é released under the mit license and "
+    count, spans = license_scan.scan_text(notice * 50_000, license_scan.PHRASES, license_scan.NOTICES)
+    assert count == 7 * 50_000
+    assert {(span[1], span[2] % 7, span[3] - span[2]) for span in spans} == {(True, 2, 4), (False, 1, 5)}
+    assert len(spans) == 100_000 and spans[-1][2] == count - 5
+
+
+def test_a_license_ends_where_its_word_ends():
+    labels = [[span[0] for span in license_scan.scan_text(text, license_scan.PHRASES, license_scan.NOTICES)[1]]
+              for text in ("all rights reservedlyness", "all rights reservd", "small rights reserved")]
+    assert labels == [[], ["all-rights-reserved"], []]
+
+
+def test_exact_licenses_equal_a_word_by_word_search():
+    draws = random.Random(12)
+    vocabulary = "under the mit license apache version 2 cc by nc é".split()
+    for _ in range(200):
+        words = draws.choices(vocabulary, k=60) + draws.choice(list(license_scan.PHRASES)).split()
+        text = "".join(word.title() + draws.choice(" ,\n-") for word in words)
+        wanted = sorted((at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(words))
+                        if words[at:at + len(phrase.split())] == phrase.split())
+        _, spans = license_scan.scan_text(text.replace("É", "é"), license_scan.PHRASES, license_scan.NOTICES)
+        assert sorted((span[2], span[0]) for span in spans if span[1]) == wanted
+
+
+def test_text_statistics_equal_plain_python(spark):
+    draws = random.Random(5)
+    texts = ["".join(draws.choices(["a", "b", "é#", " ", "  ", "\n", "\t", "$x"], k=draws.choice([5, 60, 200])))
+             for _ in range(150)]
+    rows = quality_rules.with_text_statistics(frame(spark, texts)).collect()
+    for row in rows:
+        text = texts[row.doc_id]
+        words = [word for word in re.split(r"[\x20\x09-\x0D]+", text) if word]
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = {window for window, n in Counter(windows).items() if n > 1}
+        repeated = {i + step for i, window in enumerate(windows) if window in often for step in range(3)}
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            len(lines) - len(set(lines)), len(repeated))
+
+
+def test_fingerprints_equal_plain_python(spark):
+    from xxhash import xxh64_intdigest
+
+    texts = [None, "", "One two", "a b c a b c a b c", prose(3), "É é \x1c x\ty"]
+    for row in simhash.near_duplicates(frame(spark, texts)).collect():
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in texts[row.doc_id] or "")
+        words = [word for word in re.split(r"[\x20\x09-\x0D]+", lower) if word]
+        cut = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        hashes = [xxh64_intdigest(shingle.encode(), seed=42) for shingle in cut]
+        wanted = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert row.fingerprint % 2**64 == wanted
