@@ -32,18 +32,19 @@ def _on_dates(dates: list):
     return cond | F.col(PART).isNull() if None in dates else cond
 
 
-def land_new_rows(batch: DataFrame, table_path: str, key: str) -> list:
-    """Append rows whose key is not stored yet; return the dates the batch touched.
+def land_new_rows(batch: DataFrame, table_path: str, key: list[str]) -> list:
+    """Append rows whose key (NULL equals NULL) is not stored yet; return the dates the batch touched.
 
     Rows sharing a key share their date, so only the batch's date partitions are read
     (partition pruning) to find keys that are already stored.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    fresh = batch.dropDuplicates(key)
     dates = [r[0] for r in fresh.select(PART).distinct().collect()]
     existing = _stored(spark, table_path, fresh.schema)
     if existing is not None:
-        fresh = fresh.join(existing.where(_on_dates(dates)).select(key), key, "left_anti")
+        old = existing.where(_on_dates(dates)).select(*[F.col(name).alias(f"_old_{name}") for name in key])
+        fresh = fresh.join(old, [fresh[name].eqNullSafe(old[f"_old_{name}"]) for name in key], "left_anti")
     fresh.write.mode("append").partitionBy(PART).parquet(table_path)
     return dates
 
@@ -59,7 +60,7 @@ def refresh_rollup(spark: SparkSession, table_path: str, rollup_path: str, dates
 
 
 def run_stream(spark: SparkSession, source: DataFrame, prepare: Callable[[DataFrame], DataFrame],
-               key: str, state_root: str, rollup: Callable[[DataFrame], DataFrame] | None = None,
+               key: list[str], state_root: str, rollup: Callable[[DataFrame], DataFrame] | None = None,
                files_per_trigger: int = 1) -> None:
     """Process everything landed so far (``availableNow``), resuming from saved progress.
 

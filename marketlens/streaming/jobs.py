@@ -30,9 +30,12 @@ def _attempt_rollup(stored: DataFrame) -> DataFrame:
 
 
 def attempts_stream(spark: SparkSession, landing: str, state_root: str) -> None:
-    """Land attempts into the keyed store (by content id) and keep daily metrics current."""
+    """Land attempts into the store, each once by its whole content, and keep daily metrics current.
+
+    The id alone is a hash, which two attempts may share.
+    """
     run_stream(spark, file_stream(spark, landing, schema_of("grader_attempts")),
-               _typed_attempts, "id", state_root, _attempt_rollup)
+               _typed_attempts, list(at.LAYOUT), state_root, _attempt_rollup)
 
 
 def attempts_store(spark: SparkSession, state_root: str) -> DataFrame:
@@ -58,7 +61,7 @@ def _visit_rollup(stored: DataFrame) -> DataFrame:
 def visits_stream(spark: SparkSession, landing: str, state_root: str) -> None:
     """Land member entries (each id once) and keep daily visits and members current."""
     run_stream(spark, file_stream(spark, landing, schema_of("member_entries")),
-               _visits, "id", state_root, _visit_rollup)
+               _visits, ["id"], state_root, _visit_rollup)
 
 
 def daily_visits(spark: SparkSession, state_root: str) -> DataFrame:
@@ -78,7 +81,7 @@ def _points(stored: DataFrame) -> DataFrame:
 def forecast_stream(spark: SparkSession, landing: str, state_root: str) -> None:
     """Land each forecast document once and keep its exploded points current."""
     run_stream(spark, file_stream(spark, landing, schema_of("forecast_responses")),
-               _documents, "doc_id", state_root, _points)
+               _documents, ["doc_id"], state_root, _points)
 
 
 def forecast_points(spark: SparkSession, state_root: str) -> DataFrame:
