@@ -2,28 +2,22 @@
 
 Fitting and scoring are Spark jobs: the regression is MLlib's normal-equation solver
 (one distributed pass, a tiny local solve), scoring is a column expression, and the
-neighbour search runs inside tasks over partitions of the query rows.
+neighbour search runs over cells of the feature space (see ``neighbours``).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.neighbours import NEIGHBOUR_SCHEMA, nearest_neighbours, training_rows
 from marketlens.operators.ranking import exact_quantiles, global_rank, ntile_bucket
-from marketlens.session import shuffle_partitions
 
 FEATURES = ("age", "income", "purchases_cnt", "time_on_site")
 TARGET = "purchase_amount"
 KEY = "sample_id"
-# Labelled rows the neighbour classifier learns from, at most about this many.
-MAX_TRAINING_ROWS = 200_000
-# Distances a task computes at once (8 bytes each).
-BLOCK_CELLS = 1 << 20
 
 
 def label_above_median(df: DataFrame, col: str = TARGET, out: str = "is_active") -> DataFrame:
@@ -122,66 +116,6 @@ def stratified_folds(train: DataFrame, label: str, key: str = KEY, folds: int =
     return joined.withColumn("fold", fold).drop("_r", "_n", "_before")
 
 
-# --- neighbour search -----------------------------------------------------------------
-
-NEIGHBOUR_SCHEMA = "qid long, qfold int, qlabel int, j int, nid long, nlabel int, dist double"
-
-
-def training_rows(train: DataFrame, key: str = KEY, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """All labelled rows, or about ``max_rows`` of them, picked by a hash of their key."""
-    rows = train.count()
-    if rows <= max_rows:
-        return train
-    return train.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * max_rows / rows))
-
-
-def nearest_neighbours(queries: DataFrame, train: DataFrame, zcols: list[str], label: str,
-                       k: int, key: str = KEY, exclude_fold: bool = False,
-                       max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """The k nearest training rows of every query row (Euclidean, ties by smaller key).
-
-    The classifier learns from at most about ``max_training_rows`` labelled rows, so each task
-    holds them all and every query is answered in full, however the data is distributed.
-    With ``exclude_fold`` a query's neighbours come from the other folds only.
-    """
-    own = [key, label, "fold"] if exclude_fold else [key, label]
-    known = training_rows(train, key, max_training_rows).select(*own, *zcols).toPandas().sort_values(key)
-    fold_of = lambda rows: (rows["fold"] if exclude_fold else rows[key] * 0).to_numpy(np.int64)
-    shipped = queries.sparkSession.sparkContext.broadcast((
-        known[zcols].to_numpy(np.float64).T.copy(), known[key].to_numpy(np.int64),
-        known[label].to_numpy(np.int64), fold_of(known)))
-    block_cells = BLOCK_CELLS
-
-    def search(batches):
-        features, ids, labels, folds = shipped.value
-        block = max(1, block_cells // max(len(ids), 1))
-        for batch in batches:
-            for at in range(0, len(batch), block):
-                rows = batch.iloc[at:at + block]
-                squares = np.zeros((len(rows), len(ids)))
-                for name, values in zip(zcols, features):
-                    squares += (rows[name].to_numpy(np.float64)[:, None] - values) ** 2
-                own_folds = fold_of(rows)
-                if exclude_fold:
-                    squares[own_folds[:, None] == folds] = np.inf
-                distances = np.sqrt(squares)
-                last = np.partition(distances, k - 1)[:, [k - 1]] if k < len(ids) else np.inf
-                i, near = np.nonzero((distances <= last) & np.isfinite(distances))
-                # Training rows stand in key order, so a stable sort settles ties.
-                order = np.lexsort((distances[i, near], i))
-                i, near = i[order], near[order]
-                j = np.arange(len(i)) - np.searchsorted(i, i) + 1
-                i, j, near = i[j <= k], j[j <= k], near[j <= k]
-                yield pd.DataFrame({
-                    "qid": rows[key].to_numpy(np.int64)[i], "qfold": own_folds[i],
-                    "qlabel": rows[label].to_numpy(np.int64)[i], "j": j, "nid": ids[near],
-                    "nlabel": labels[near], "dist": distances[i, near]})
-
-    # Spread the queries over all task slots (AQE would coalesce a small input into one).
-    spread = queries.select(*own, *zcols).repartition(shuffle_partitions(queries.sparkSession))
-    return spread.mapInPandas(search, NEIGHBOUR_SCHEMA)
-
-
 def vote(neighbours: DataFrame, labels=(0, 1), max_k: int | None = None) -> DataFrame:
     """Majority label among the first k neighbours for every k (ties to the smaller label).
 
@@ -222,4 +156,5 @@ def confusion_matrix(pred: DataFrame, labels=(0, 1)) -> DataFrame:
 
 __all__ = ["label_above_median", "train_test_split", "fit_linear_regression", "predict",
            "regression_metrics", "feature_trends", "scaler_stats", "standard_scale",
-           "stratified_folds", "training_rows", "nearest_neighbours", "vote", "choose_k", "confusion_matrix"]
+           "stratified_folds", "NEIGHBOUR_SCHEMA", "training_rows", "nearest_neighbours", "vote", "choose_k",
+           "confusion_matrix"]

@@ -12,8 +12,6 @@ from marketlens.sources.tables import read_table
 
 SEED = 42
 MAX_K = 20
-# Labelled rows that the quicker classifier learns from.
-APPROXIMATE_TRAINING_ROWS = 50_000
 FOLDS = 5
 ZCOLS = [f"z_{f}" for f in ml.FEATURES]
 
@@ -98,10 +96,8 @@ def knn_choose_k(spark: SparkSession, root: str) -> DataFrame:
     return _cross_validate(train)
 
 
-def _predict_knn(train: DataFrame, test: DataFrame, k: int,
-                 max_training_rows: int = ml.MAX_TRAINING_ROWS) -> DataFrame:
-    neighbours = ml.nearest_neighbours(test, train, ZCOLS, "is_active", k,
-                                       max_training_rows=max_training_rows)
+def _predict_knn(train: DataFrame, test: DataFrame, k: int, exact: bool = True) -> DataFrame:
+    neighbours = ml.nearest_neighbours(test, train, ZCOLS, "is_active", k, exact=exact)
     votes = ml.vote(neighbours).where(F.col("k") == k)
     # A query always has k neighbours when the training set holds at least k rows.
     return votes.select(F.col("qid").alias("sample_id"), F.col("qlabel").alias("actual"), "predicted")
@@ -117,9 +113,9 @@ def knn_predict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def knn_predict_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``knn_predict``, from fewer labelled rows: quicker, and nearly always the same."""
+    """Like ``knn_predict``, from labelled rows of the same region only: quicker, and nearly always the same."""
     train, test = _prepared(spark, root)
-    return _predict_knn(train, test, _chosen_k(_cross_validate(train)), APPROXIMATE_TRAINING_ROWS)
+    return _predict_knn(train, test, _chosen_k(_cross_validate(train)), exact=False)
 
 
 def _accuracy(pred: DataFrame) -> DataFrame:

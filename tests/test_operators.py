@@ -215,3 +215,21 @@ def test_knn_from_a_bounded_sample_answers_every_query(spark):
     assert 400 < known.count() < 600
     got = ml.nearest_neighbours(df, df, ["z0", "z1"], "is_active", 7, max_training_rows=500)
     assert got.groupBy("qid").count().where("count = 7").count() == 3000
+
+
+def test_knn_search_over_many_cells_matches_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(size=(6000, 3)).round(2), rng.standard_cauchy(size=(900, 3)), np.zeros((100, 3))])
+    # Folds follow the first feature, so most rows have no neighbour of another fold close by.
+    folds = np.argsort(np.argsort(pts[:, 0], kind="stable")) // 1800
+    df = spark.createDataFrame(pd.DataFrame({
+        "sample_id": range(7000), "is_active": (pts[:, 1] > 0).astype(int), "fold": folds,
+        **{f"z{i}": pts[:, i] for i in range(3)}}))
+    for own_fold_out in (False, True):
+        got = ml.nearest_neighbours(df, df, ["z0", "z1", "z2"], "is_active", 6, exclude_fold=own_fold_out).toPandas()
+        found = got.sort_values(["qid", "j"])["nid"].to_numpy().reshape(7000, 6)
+        for q in range(0, 7000, 7):
+            d = np.sqrt((pts[:, 0] - pts[q, 0]) ** 2 + (pts[:, 1] - pts[q, 1]) ** 2 + (pts[:, 2] - pts[q, 2]) ** 2)
+            if own_fold_out:
+                d[folds == folds[q]] = np.inf
+            assert list(found[q]) == list(np.argsort(d, kind="stable")[:6])
