@@ -233,3 +233,11 @@ def test_knn_search_over_many_cells_matches_brute_force(spark):
             if own_fold_out:
                 d[folds == folds[q]] = np.inf
             assert list(found[q]) == list(np.argsort(d, kind="stable")[:6])
+
+
+def test_knn_learns_from_every_labelled_row(spark):
+    known = spark.range(300_000).select(F.col("id").alias("sample_id"), F.lit(1).alias("is_active"), F.col("id").cast("double").alias("z0"))
+    queries = known.where("sample_id % 30000 = 7")
+    for exact in (True, False):
+        got = ml.nearest_neighbours(queries, known, ["z0"], "is_active", 1, exact=exact).collect()
+        assert len(got) == 10 and all(r.nid == r.qid for r in got)
