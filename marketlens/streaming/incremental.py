@@ -60,8 +60,7 @@ def refresh_rollup(spark: SparkSession, table_path: str, rollup_path: str, dates
 
 
 def run_stream(spark: SparkSession, source: DataFrame, prepare: Callable[[DataFrame], DataFrame],
-               key: list[str], state_root: str, rollup: Callable[[DataFrame], DataFrame] | None = None,
-               files_per_trigger: int = 1) -> None:
+               key: list[str], state_root: str, rollup: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process everything landed so far (``availableNow``), resuming from saved progress.
 
     ``prepare`` turns raw input rows into keyed rows carrying ``part_date``.
@@ -81,7 +80,10 @@ def run_stream(spark: SparkSession, source: DataFrame, prepare: Callable[[DataFr
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files landing in a folder, taken in arrival order a few files at a time."""
+def file_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1000) -> DataFrame:
+    """Parquet files landing in a folder, taken in arrival order up to ``files_per_trigger`` at a time.
+
+    A batch is read by many tasks, and each batch looks up stored keys once, so large batches are cheaper.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(landing))
