@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_timestamp_micros
 from marketlens.operators import attempts as at
-from marketlens.session import join_path, materialize, new_run_folder
+from marketlens.session import join_path, keep_columns, new_run_folder
 from marketlens.sources.landed_json import read_json_responses
 from marketlens.sources.store import SnapshotStore, publish
 from marketlens.sources.tables import read_table, schema_of
@@ -66,7 +66,7 @@ def upsert_by_day(store: SnapshotStore, typed: DataFrame, days: DataFrame | None
 
 def attempts_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Upsert the typed attempts in day batches, later days first, then replay some."""
-    typed = materialize(attempts_typed(spark, root))
+    typed = keep_columns(attempts_typed(spark, root))
     store = attempts_store(spark, store_path or new_run_folder(spark, "attempts_store")).ensure()
     days = typed.select(F.to_date("created_at").alias("_day")).distinct()
     cut = days.agg(F.percentile_approx(F.unix_date("_day"), F.lit(0.5))).first()[0] or 0
@@ -88,7 +88,7 @@ def daily_run(spark: SparkSession, raw: DataFrame, start: str, end: str, out_roo
     # The payload may hold another created_at, which counts, so it is read first.
     flat = at.flatten_attempts(raw)
     flat = flat.where(at.in_range(parse_timestamp_micros(F.col("created_at")), start, end))
-    typed = materialize(at.typed_attempts(flat))
+    typed = keep_columns(at.typed_attempts(flat))
     report = at.check_report(flat, flat, typed,
                              as_of or str(spark.sql("select localtimestamp()").first()[0]))
     publish(report, join_path(out_root, "checks"))
@@ -114,7 +114,7 @@ def load_json(spark: SparkSession, folder: str, start: str, end: str, store: Sna
     """
     raw = read_json_responses(spark, folder, schema_of("grader_attempts"))
     typed = at.typed_attempts(at.flatten_attempts(raw))
-    store.upsert(materialize(typed.where(at.in_range(F.col("created_at"), start, end))))
+    store.upsert(keep_columns(typed.where(at.in_range(F.col("created_at"), start, end))))
     return store.read()
 
 

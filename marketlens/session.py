@@ -64,3 +64,11 @@ def materialize(df):
     so that executors lost later re-read it instead of recomputing its whole lineage.
     """
     return df.checkpoint(eager=True)
+
+
+def keep_columns(df):
+    """Like ``materialize``, but in compressed columns, which take far less room for wide, repetitive rows."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, "kept")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -68,6 +68,17 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def _kept(self, updates: DataFrame) -> DataFrame:
+        """The stored rows that ``updates`` does not replace.
+
+        Keys are compared first: where all stored rows stay, or none, whole rows need not be moved.
+        """
+        stored, keys = self.read(), updates.select(self.key)
+        replaced = stored.select(self.key).join(keys, self.key, "left_semi").count()
+        if not replaced:
+            return stored
+        return stored.limit(0) if replaced == stored.count() else stored.join(keys, self.key, "left_anti")
+
     def upsert(self, updates: DataFrame) -> str:
         """Insert new keys and replace every column of existing ones, NULLs included."""
         updates = updates.select(*self.schema.fieldNames())
@@ -75,8 +86,7 @@ class SnapshotStore:
         if repeated:
             raise DuplicateKeyError(f"batch repeats a value of {self.key}")
         self.ensure()
-        kept = self.read().join(updates.select(self.key), self.key, "left_anti")
-        merged = kept.unionByName(updates)
+        merged = self._kept(updates).unionByName(updates)
         # A write that failed leaves its folder behind; its number is not used again.
         taken = [int(name[1:]) for name in _children(self.spark, self.root)
                  if name.startswith("v") and name[1:].isdigit()]
