@@ -87,7 +87,8 @@ def daily_run(spark: SparkSession, raw: DataFrame, start: str, end: str, out_roo
     """
     # The payload may hold another created_at, which counts, so it is read first.
     flat = at.flatten_attempts(raw)
-    flat = flat.where(at.in_range(parse_timestamp_micros(F.col("created_at")), start, end))
+    # Kept, as every check reads it and payloads are slow to parse.
+    flat = keep_columns(flat.where(at.in_range(parse_timestamp_micros(F.col("created_at")), start, end)))
     typed = keep_columns(at.typed_attempts(flat))
     report = at.check_report(flat, flat, typed,
                              as_of or str(spark.sql("select localtimestamp()").first()[0]))

@@ -23,3 +23,13 @@ def test_upsert_of_new_keys_moves_no_stored_rows(spark, tmp_path):
     store.upsert(_attempts(spark, [3]))
     store.upsert(_attempts(spark, [2, 4], "test"))
     assert _kinds(store) == {1: "run", 2: "test", 3: "run", 4: "test"}
+
+
+def test_daily_run_parses_payloads_once(spark, tmp_path, monkeypatch):
+    seen, report = [], at.check_report
+    monkeypatch.setattr(at, "check_report", lambda raw, flat, *rest: seen.append(flat) or report(raw, flat, *rest))
+    raw = spark.createDataFrame([("u", "{'user_id': 'v'}", 1.0, "run", "2024-02-01 10:00:00")],
+                                "user_id string, passback_params string, is_correct double, attempt_type string, created_at string")
+    days = grader.daily_run(spark, raw, "2024-02-01", "2024-02-02", str(tmp_path), "2025-01-01 00:00:00").collect()
+    assert [(r.total_attempts, r.unique_users) for r in days] == [(1, 1)]
+    assert "from_json" not in seen[0]._jdf.queryExecution().toString()
