@@ -71,12 +71,11 @@ def typed_attempts(flat: DataFrame) -> DataFrame:
     return distinct.select(content_id().alias("id"), *CONTENT)
 
 
-def attempt_facts(flat: DataFrame) -> DataFrame:
-    """user_id, is_correct and created_at of every distinct attempt, for counting.
+def attempt_facts(flat: DataFrame, facts: tuple[str, ...] = ("user_id", "is_correct", "created_at")) -> DataFrame:
+    """Some columns of every distinct attempt, for counting.
 
     The long texts that tell attempts apart are shuffled as a 256-bit digest only.
     """
-    facts = ("user_id", "is_correct", "created_at")
     texts = F.to_json(F.struct(*[c for c in CONTENT if c not in facts]))
     typed = flat.withColumn("created_at", parse_timestamp_micros(F.col("created_at")))
     return typed.select(*facts, F.unhex(F.sha2(texts, 256)).alias("_texts")).distinct().drop("_texts")
@@ -176,6 +175,13 @@ def exercise_report(progress: DataFrame) -> DataFrame:
                        percent(F.col("solved"), F.col("learners")).alias("solved_pct"), "median_before")
 
 
+def practice_facts(flat: DataFrame) -> DataFrame:
+    """What ``study_sessions`` needs of every distinct attempt; exercises are told apart by a digest of their address."""
+    exercise = F.unhex(F.sha2("lis_outcome_service_url", 256))
+    known = flat.where("user_id IS NOT NULL AND created_at IS NOT NULL").withColumn("lis_outcome_service_url", exercise)
+    return attempt_facts(known, ("user_id", "is_correct", "created_at", "lis_outcome_service_url"))
+
+
 def study_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Attempts of a learner grouped into sessions: each comes at most the gap after the one before."""
     known = typed.where("user_id IS NOT NULL AND created_at IS NOT NULL").select(

@@ -135,4 +135,4 @@ def exercise_report_run(spark: SparkSession, root: str, out_root: str | None = N
 
 def study_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Sittings of each learner without a break longer than the gap."""
-    return at.study_sessions(attempts_typed(spark, root), gap_minutes)
+    return at.study_sessions(at.practice_facts(at.flatten_attempts(_raw(spark, root))), gap_minutes)

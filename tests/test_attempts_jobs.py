@@ -33,3 +33,12 @@ def test_daily_run_parses_payloads_once(spark, tmp_path, monkeypatch):
     days = grader.daily_run(spark, raw, "2024-02-01", "2024-02-02", str(tmp_path), "2025-01-01 00:00:00").collect()
     assert [(r.total_attempts, r.unique_users) for r in days] == [(1, 1)]
     assert "from_json" not in seen[0]._jdf.queryExecution().toString()
+
+
+def test_sessions_are_found_without_long_texts(spark):
+    flat = _attempts(spark, [1, 1, 2]).drop("id").withColumn("created_at", F.lit("2024-02-01 10:00:00")).withColumn(
+        "lis_outcome_service_url", F.when(F.col("user_id") == "u1", F.repeat(F.lit("x"), 5000)))
+    facts = at.practice_facts(flat)
+    assert dict(facts.dtypes)["lis_outcome_service_url"] == "binary"
+    found = {r.user_id: (r.attempts, r.exercises, r.successes) for r in at.study_sessions(facts).collect()}
+    assert found == {"u1": (1, 1, 1), "u2": (1, 0, 1)}
