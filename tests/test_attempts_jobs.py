@@ -42,3 +42,12 @@ def test_sessions_are_found_without_long_texts(spark):
     assert dict(facts.dtypes)["lis_outcome_service_url"] == "binary"
     found = {r.user_id: (r.attempts, r.exercises, r.successes) for r in at.study_sessions(facts).collect()}
     assert found == {"u1": (1, 1, 1), "u2": (1, 0, 1)}
+
+
+def test_upsert_of_all_stored_keys_moves_no_stored_rows(spark, tmp_path):
+    store = grader.attempts_store(spark, str(tmp_path))
+    store.upsert(_attempts(spark, [1, 2]))
+    again = _attempts(spark, [1, 2, 3], "submit")
+    assert "Join" not in store._kept(again)._jdf.queryExecution().toString()
+    store.upsert(again)
+    assert _kinds(store) == {1: "submit", 2: "submit", 3: "submit"}
