@@ -11,16 +11,14 @@ are a sixth as many; lines of a length between have both. At a similarity of 0.8
 of three values miss one pair in 100,000, at 0.7 one in 1,000: the margin for word starts, which
 can differ a little more than the whole sets.
 
-In each bucket of a band, the two lines with the smallest and largest id are compared with all
-others by exact Jaccard similarity, and the links are followed to components. That settles a
-bucket of near copies in as many comparisons as it has lines. Where a bucket still holds
-several components, lines of different ones are compared: all of them in a bucket of few lines,
-else those that share one of their first shingles in the order of hashes. Of two sets at the
-wanted similarity, each has a common element among its first fifth in any fixed order, so no
-link is lost. A sketch of 512 parity bits per line rules out most pairs before their texts are
-joined; it never rules out a similar one. Equal lines share one id, so a line that stands in
-many documents is compared once. Of each component, the first occurrence by doc_id and line
-number stays.
+Lines that share a bucket of a band are compared by exact Jaccard similarity, and the links are
+followed to components. Few comparisons settle a group of near copies: each line first meets the
+line with the smallest id in any of its buckets, then, where that left them apart, the two ends
+of each bucket. Where a bucket still holds several components, the lines outside its most
+frequent one meet all lines of other components. A sketch of 512 parity bits per line rules out
+most of these pairs where they meet, before their texts are joined; it never rules out a similar
+one. Equal lines share one id, so a line that stands in many documents is compared once. Of each
+component, the first occurrence by doc_id and line number stays.
 
 Blank lines are left alone. NULL text has no lines. Documents that lose all their lines are
 dropped; those that had none stay. Line ids are 64-bit hashes. Rows that repeat a doc_id are
@@ -43,12 +41,10 @@ BANDS, ROWS = 16, 3
 #: Lines from LONG characters on have a signature over word starts, those below SHORT one over
 #: all shingles. Lines of similar sets differ by less than the overlap, or repeat themselves.
 LONG, SHORT = 96, 120
-#: Lines of a bucket that are compared with each other without looking for common shingles first.
-FEW = 32
 SHINGLE = rf"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."
 #: Up to U+0DFF, scripts have spaces between words; from the 17th letter of a word on, each counts.
 WORD_START = (rf"(?s)(?=([^\x20\x09-\x0D].{{{SHINGLE_LENGTH - 1}}}))"
-              r"(?:(?<=[!-\u0DFF]{16})[!-\u0DFF]|[!-\u0DFF]{1,16}+|[^\x20\x09-\x0D])")
+              r"(?:(?<=[!-\u0DFF])(?<=[!-\u0DFF]{16})[!-\u0DFF]|[!-\u0DFF]{1,16}+|[^\x20\x09-\x0D])[\x20\x09-\x0D]*+")
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -93,11 +89,10 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
 
 def bucket_members(keys: DataFrame) -> DataFrame:
-    """Lines that share a band with others: band, line_id, the ends low and high, and the number of lines."""
+    """Different lines that share a band: band, line_id and the ends low and high of the bucket."""
     # Both uses read one shuffle. Few buckets hold two lines, so they are the side to hash.
     keys = keys.repartition("band")
-    buckets = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
-                                       F.count(F.lit(1)).alias("lines"))
+    buckets = keys.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"))
     return keys.join(buckets.filter("low < high").hint("shuffle_hash"), "band")
 
 
@@ -124,6 +119,13 @@ def set_sketches(texts: DataFrame) -> DataFrame:
         "line_id", "size", F.struct(*names).alias("sketch"))
 
 
+def may_be_similar(size_a: Column, sketch_a: Column, size_b: Column, sketch_b: Column) -> Column:
+    """Whether two sets can have the wanted similarity, by their sizes and sketches."""
+    apart = sum(F.bit_count(sketch_a[f"part{i}"].bitwiseXOR(sketch_b[f"part{i}"])) for i in range(8))
+    return ((F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-6)
+            & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * (size_a + size_b) + 1e-6))
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the wanted Jaccard similarity.
 
@@ -131,45 +133,47 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> Da
     """
     both = pairs.distinct().join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(
         sketches.toDF("b", "size_b", "sketch_b"), "b")
-    sizes = F.col("size_a") + F.col("size_b")
-    apart = sum(F.bit_count(F.col(f"sketch_a.part{i}").bitwiseXOR(F.col(f"sketch_b.part{i}"))) for i in range(8))
-    both = both.filter((F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-6)
-                       & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * sizes + 1e-6))
-    both = both.select("a", "b", sizes.alias("sizes")).join(texts.toDF("a", "line_a"), "a").join(
-        texts.toDF("b", "line_b"), "b")
+    both = both.filter(may_be_similar(*map(F.col, ("size_a", "sketch_a", "size_b", "sketch_b"))))
+    both = both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")).join(
+        texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     shared = F.size(F.array_intersect(shingle_hashes(F.col("line_a")), shingle_hashes(F.col("line_b"))))
     return both.filter((1 + SIMILARITY) * shared >= SIMILARITY * F.col("sizes") - 1e-6).select("a", "b")
 
 
-def first_shingles(texts: DataFrame) -> DataFrame:
-    """line_id and seed: so many of a line's shingles, in the order of their hashes, that similar lines share one."""
-    sets = texts.select("line_id", F.sort_array(shingle_set(F.col("line"))).alias("seeds"))
-    enough = F.size("seeds") - F.ceil(SIMILARITY * F.size("seeds") - 1e-6) + 1
-    return sets.select("line_id", F.explode(F.slice("seeds", F.lit(1), enough.cast("int"))).alias("seed"))
+def with_roots(members: DataFrame, roots: DataFrame, line: str = "line_id", name: str = "root") -> DataFrame:
+    """Add the component of a line; a line without links is its own."""
+    roots = roots.toDF("_node", "_root")
+    return members.join(roots, F.col(line) == F.col("_node"), "left").withColumn(
+        name, F.coalesce("_root", line)).drop("_node", "_root")
 
 
-def pairs_between_components(members: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a bucket that are not linked yet.
+def pairs_with_ends(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a line and an end of one of its buckets that are not linked yet."""
+    ends = members.select("line_id", F.explode(F.array("low", "high")).alias("end")).filter(
+        "line_id <> end").distinct()
+    apart = with_roots(with_roots(ends, roots), roots, "end", "end_root").filter("root <> end_root")
+    return apart.select(F.least("line_id", "end").alias("a"), F.greatest("line_id", "end").alias("b"))
 
-    In a bucket of up to FEW lines each line meets the others. In a larger one it meets only
-    those with which it shares one of its first shingles.
-    """
-    placed = members.join(roots, F.col("line_id") == F.col("node"), "left").select(
-        "band", "line_id", "lines", F.coalesce("root", "line_id").alias("root"))
+
+def pairs_between_components(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a bucket that are not linked yet and may be similar by their sketches."""
+    placed = with_roots(members.select("band", "line_id"), roots)
     # Two lines alone in a bucket are its ends, which have been compared. Of buckets with the same lines, one is enough.
-    mixed = placed.filter("lines > 2").groupBy("band", "lines").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.bit_xor(F.xxhash64("line_id")).alias("content"))
-    mixed = mixed.filter("first < last").groupBy("first", "last", "lines", "content").agg(
-        F.min("band").alias("band")).select("band")
-    open_ones = stored(placed.join(mixed, "band", "left_semi"))
-    large = open_ones.filter(F.col("lines") > FEW)
-    seeds = first_shingles(texts.join(large.select("line_id").distinct(), "line_id", "left_semi"))
-    met = open_ones.filter(F.col("lines") <= FEW).select(F.col("band").alias("place"), "line_id", "root").union(
-        large.join(seeds, "line_id").select(F.xxhash64("band", "seed"), "line_id", "root"))
-    # Both sides of the join below are the same rows, which Spark shuffles once.
-    left, right = (met.select("place", F.col("line_id").alias(name), F.col("root").alias(f"root_{name}"))
-                   for name in "ab")
-    return left.join(right, "place").filter("a < b AND root_a <> root_b").select("a", "b")
+    mixed = placed.groupBy("band").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("root").alias("first"), F.max("root").alias("last"),
+        F.bit_xor(F.xxhash64("line_id")).alias("content")).filter("lines > 2 AND first < last")
+    mixed = mixed.groupBy("first", "last", "lines", "content").agg(F.min("band").alias("band")).select("band")
+    open_ones = stored(placed.join(mixed, "band", "left_semi").join(sketches, "line_id"))
+    main = open_ones.groupBy("band").agg(F.mode("root").alias("main"))
+    names = ["band", "line_id", "root", "size", "sketch"]
+    left = open_ones.join(main, "band").filter("root <> main").select(
+        F.col("band").alias("place"), "main", *[F.col(name).alias(f"{name}_a") for name in names[1:]])
+    right = open_ones.select(*[F.col(name).alias(f"{name}_b") for name in names])
+    # A pair outside the main component stands on both sides in either order.
+    met = left.join(right, (F.col("place") == F.col("band_b")) & (F.col("root_a") != F.col("root_b"))
+                    & ((F.col("root_b") == F.col("main")) | (F.col("line_id_a") < F.col("line_id_b")))
+                    & may_be_similar(*map(F.col, ("size_a", "sketch_a", "size_b", "sketch_b"))))
+    return met.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b"))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -177,12 +181,13 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     members = stored(bucket_members(band_keys(lines)))
     texts = stored(member_texts(members, lines))
     sketches = stored(set_sketches(texts))
-    ends = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("line_id").alias("b"))
-    links = stored(similar_pairs(ends.filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), texts, sketches))
-    roots = connected_components(links)
-    return connected_components(links.union(similar_pairs(
-        pairs_between_components(members, roots, texts), texts, sketches)))
+    lowest = members.groupBy(F.col("line_id").alias("b")).agg(F.min("low").alias("a")).filter("a < b")
+    links = stored(similar_pairs(lowest.select("a", "b"), texts, sketches))
+    for further in (pairs_with_ends, lambda *known: pairs_between_components(*known, sketches)):
+        roots = connected_components(links)
+        links = stored(roots.toDF("a", "b").union(
+            similar_pairs(further(members, roots), texts, sketches)))
+    return connected_components(links)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -162,6 +162,15 @@ def test_similar_lines_equal_a_full_comparison(spark):
     assert found == {i: root(i) for i in linked} and len(set(found.values())) > 5
 
 
+def test_texts_of_unlike_lines_with_a_common_passage_are_not_compared(spark):
+    passage = prose(50, 30)
+    table = spark.createDataFrame([(i, f"{prose(100 + i, 30)} {passage}") for i in range(60)], "line_id long, line string")
+    members = table.selectExpr("0L band", "line_id", "0L low", "59L high")
+    roots = spark.createDataFrame([], "node long, root long")
+    pairs = line_dedup.pairs_between_components(members, roots, line_dedup.set_sketches(table))
+    assert pairs.count() < 60
+
+
 def test_licenses_with_errors():
     text = "Licensd under the GNU General Public Licence, version 3. Under the MIT License!"
     count, spans = license_scan.scan_text(text, license_scan.PHRASES, license_scan.NOTICES)
