@@ -1,9 +1,10 @@
 """Exact search for the nearest labelled rows, spread over cells of the feature space.
 
-Medians of a bounded sample cut space into cells of about ``CELL_ROWS`` labelled rows. The rows in
-the cell of a query bound the distance of its k-th neighbour; the query then visits only the cells
+Medians of a bounded sample cut space into cells of up to about ``CELL_ROWS`` labelled rows. The rows
+in the cell of a query bound the distance of its k-th neighbour; the query then visits only the cells
 that reach into that distance. So a query meets a few cells, however many labelled rows there are,
-and a task holds one cell at a time.
+and a task holds one cell at a time. Within a cell, queries that lie together are compared only with
+the rows around them.
 
 Queries at one place are searched once. Of labelled rows at one place, only the k with the smallest
 keys can be neighbours, so the others are left behind before the search.
@@ -24,11 +25,15 @@ from marketlens.session import materialize, shuffle_partitions
 
 NEIGHBOUR_SCHEMA = "qid long, qfold int, qlabel int, j int, nid long, nlabel int, dist double"
 NEAR = pa.struct([("dist", pa.float64()), ("nid", pa.int64()), ("nlabel", pa.int32())])
-# Labelled rows of a cell, and how many of a sample each cell is cut by.
-CELL_ROWS, SAMPLE_ROWS = 2048, 32
+# Labelled rows of a cell: large ones spare visits, small ones keep all tasks busy where rows are few.
+CELL_ROWS, LEAST_CELL_ROWS = 32768, 2048
+# How many rows of a sample each cell is cut by.
+SAMPLE_ROWS = 64
 # At most 2 ** MAX_DEPTH cells, so that their outlines stay small; beyond, cells grow.
 MAX_DEPTH = 13
-# Distances a task computes at once (8 bytes each).
+# Rows of a cell that are kept or left together, and queries that are searched together, at most.
+BLOCK_ROWS, BLOCK_QUERIES = 32, 64
+# Distances from queries to cells that a task computes at once (8 bytes each).
 BLOCK_CELLS = 1 << 17
 
 
@@ -48,7 +53,12 @@ def cut_space(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         part, parts[node] = parts[node], None
         if len(part):
             axes[node] = np.argmax(np.ptp(part, axis=0))
-            values[node] = np.median(part[:, axes[node]])
+            column = part[:, axes[node]]
+            values[node] = np.median(column)
+            above = column[column > values[node]]
+            if len(above) and values[node] == column.min():
+                # Most points share the smallest value: they are one side.
+                values[node] = above.min()
         low = part[:, axes[node]] < values[node]
         parts += [part[low], part[~low]]
     return axes, values
@@ -63,24 +73,77 @@ def cell_of(points: np.ndarray, axes: np.ndarray, values: np.ndarray) -> np.ndar
 
 
 def _length(gaps) -> np.ndarray:
-    """Euclidean length; summed in one order, so that bounds are never rounded past distances."""
-    squares = 0.0
+    """Euclidean length; summed in one order, so that bounds are never rounded past distances.
+
+    The gaps are overwritten: new arrays would take longer than the sums.
+    """
+    squares = None
     for gap in gaps:
-        squares = squares + gap * gap
-    return np.sqrt(squares)
+        gap *= gap
+        squares = gap if squares is None else np.add(squares, gap, out=squares)
+    return np.sqrt(squares, out=squares)
 
 
 def _numbers(table: pa.Table, names: list[str]) -> np.ndarray:
     return np.column_stack([table.column(name).to_numpy() for name in names])
 
 
-def _distances(at: np.ndarray, folds: np.ndarray, points: np.ndarray, point_folds: np.ndarray,
-               exclude_fold: bool) -> np.ndarray:
-    """Distances from each query to each labelled row; infinite within the query's own fold."""
-    distances = _length(at[:, [axis]] - points[:, axis] for axis in range(at.shape[1]))
-    if exclude_fold:
-        distances[folds[:, None] == point_folds] = np.inf
-    return distances
+def _gaps(low: np.ndarray, high: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Distance of each box from low to high to the box from first to last."""
+    return _length(np.maximum(np.maximum(low[:, axis] - last[axis], first[axis] - high[:, axis]), 0)
+                   for axis in range(low.shape[1]))
+
+
+def _blocks(points: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which points that lie together follow each other, and where each block of them starts."""
+    depth = max(0, int(np.ceil(np.log2(max(len(points), 1) / size))))
+    block = cell_of(points, *cut_space(points, depth))
+    order = np.argsort(block, kind="stable")
+    starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    return order, np.union1d(starts, np.arange(0, len(points), size))
+
+
+def _close_rows(at: np.ndarray, folds: np.ndarray, radius: np.ndarray, points: np.ndarray,
+                point_folds: np.ndarray, k: int, exclude_fold: bool):
+    """For groups of queries: their positions, those of the rows around them, all distances, and the limit of each query.
+
+    The limit is the distance of its k-th row, or its radius if that is smaller. Distances are
+    infinite within a query's own fold.
+    """
+    if not len(at) or not len(points):
+        return
+    order, starts = _blocks(points, BLOCK_ROWS)
+    points, point_folds = points[order], point_folds[order]
+    low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+    sizes = np.diff(starts, append=len(points))
+    asked, asked_starts = _blocks(at, BLOCK_QUERIES)
+
+    def distances(group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        near = _length(at[group, axis][:, None] - points[rows, axis] for axis in range(at.shape[1]))
+        if exclude_fold:
+            near[folds[group][:, None] == point_folds[rows]] = np.inf
+        return near
+
+    def limits(group: np.ndarray, near: np.ndarray) -> np.ndarray:
+        if near.shape[1] < k:
+            return radius[group]
+        return np.minimum(radius[group], np.partition(near, k - 1, axis=1)[:, k - 1])
+
+    for group in np.split(asked, asked_starts[1:]):
+        first, last = at[group].min(axis=0), at[group].max(axis=0)
+        gaps, limit = _gaps(low, high, first, last), radius[group]
+        wanted = max(4 * k, sizes[gaps == 0].sum())
+        closest = None if np.isfinite(limit).all() else np.argsort(gaps)
+        while not np.isfinite(limit).all() and wanted < 4 * len(points):
+            # The blocks among the queries and next to them bound the distance of the k-th row.
+            blocks = closest[:np.searchsorted(np.cumsum(sizes[closest]), wanted) + 1]
+            some = np.zeros(len(sizes), bool)
+            some[blocks] = True
+            limit, wanted = limits(group, distances(group, np.flatnonzero(np.repeat(some, sizes)))), 4 * wanted
+        rows = np.flatnonzero(np.repeat(gaps <= limit.max(), sizes))
+        rows = rows[_gaps(points[rows], points[rows], first, last) <= limit.max()]
+        near = distances(group, rows)
+        yield group, order[rows], near, limits(group, near)
 
 
 class Cells:
@@ -111,10 +174,7 @@ class Cells:
 
     def within(self, at: np.ndarray, folds: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query and a cell that has usable rows and reaches into the query's radius."""
-        first, last = at.min(axis=0), at.max(axis=0)
-        gaps = _length(np.maximum(np.maximum(self.low[:, axis] - last[axis], first[axis] - self.high[:, axis]), 0)
-                       for axis in range(at.shape[1]))
-        close = np.flatnonzero(gaps <= radius.max())
+        close = np.flatnonzero(_gaps(self.low, self.high, at.min(axis=0), at.max(axis=0)) <= radius.max())
         gaps = _length(np.maximum(np.maximum(self.low[close, axis] - at[:, [axis]],
                                              at[:, [axis]] - self.high[close, axis]), 0) for axis in range(at.shape[1]))
         query, cell = np.nonzero((gaps <= radius[:, None]) & (self.usable(folds)[:, close] > 0))
@@ -129,10 +189,8 @@ def _planner(zcols: list[str], cells, k: int, exclude_fold: bool, exact: bool):
         points, point_folds = _numbers(known, zcols), known.column("qfold").to_numpy()
         radius = np.full(len(all_at), np.inf)
         if len(points) >= k:
-            step = max(1, BLOCK_CELLS // len(points))
-            for at in range(0, len(all_at), step):
-                near = _distances(all_at[at:at + step], all_folds[at:at + step], points, point_folds, exclude_fold)
-                radius[at:at + step] = np.partition(near, k - 1, axis=1)[:, k - 1]
+            for group, _, _, limit in _close_rows(all_at, all_folds, radius.copy(), points, point_folds, k, exclude_fold):
+                radius[group] = limit
         settled = np.isfinite(radius) & (not exact)
         home = queries.column("cell").to_numpy()
         found = [(np.flatnonzero(settled), home[settled])]
@@ -163,17 +221,15 @@ def _searcher(zcols: list[str], k: int, exclude_fold: bool):
         all_at, all_folds = _numbers(visits, zcols), visits.column("qfold").to_numpy()
         radius = visits.column("radius").to_numpy()
         points, point_folds = _numbers(known, zcols), known.column("qfold").to_numpy()
-        step, found = max(1, BLOCK_CELLS // max(len(points), 1)), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for at in range(0, len(all_at) if len(points) else 0, step):
-            distances = _distances(all_at[at:at + step], all_folds[at:at + step], points, point_folds, exclude_fold)
-            i, near = np.nonzero((distances <= radius[at:at + step, None]) & np.isfinite(distances))
-            # Labelled rows stand in key order, so a stable sort settles ties.
-            order = np.lexsort((distances[i, near], i))
-            i, near = i[order], near[order]
-            first = np.arange(len(i)) - np.searchsorted(i, i) < k
-            i, near = i[first], near[first]
-            found.append((i + at, near, distances[i, near]))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for group, rows, distances, limit in _close_rows(all_at, all_folds, radius, points, point_folds, k, exclude_fold):
+            i, near = np.nonzero((distances <= limit[:, None]) & np.isfinite(distances))
+            found.append((group[i], rows[near], distances[i, near]))
         query, near, distances = (np.concatenate(column) for column in zip(*found))
+        # Labelled rows stand in key order, which settles ties.
+        order = np.lexsort((near, distances, query))
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        query, near, distances = query[order], near[order], distances[order]
         ends = np.concatenate([[0], np.cumsum(np.bincount(query, minlength=len(all_at)))]).astype(np.int32)
         rows = known.select(["nid", "nlabel"]).take(pa.array(near)).combine_chunks()
         columns = [pa.array(distances), *(pa.concat_arrays(rows.column(name).chunks) if rows.num_rows else
@@ -207,7 +263,8 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, zcols: list[str], l
     copies = Window.partitionBy(*place).orderBy("nid", "nlabel")
     known = materialize(known.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k).drop("copy"))
     rows = max(known.count(), 1)
-    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(rows / CELL_ROWS)))))
+    cells = max(rows / CELL_ROWS, min(rows / LEAST_CELL_ROWS, 8 * spark.sparkContext.defaultParallelism))
+    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(cells)))))
     share = int(1_000_000 * SAMPLE_ROWS * 2 ** depth / rows) + 1
     sample = known.where(F.pmod(F.xxhash64("nid", *zcols), F.lit(1_000_000)) < share).select(*zcols).toPandas()
     cuts = spark.sparkContext.broadcast(cut_space(sample.to_numpy(np.float64), depth))

@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marketlens.operators import (attempts, classify, cleaning, marketing, ml, profiling, ranking,
-                                  retail, rfm)
+from marketlens.operators import (attempts, classify, cleaning, marketing, ml, neighbours, profiling,
+                                  ranking, retail, rfm)
 from marketlens.sources.store import DuplicateKeyError, SnapshotStore
 
 
@@ -187,6 +187,20 @@ def test_knn_vote_ties_go_to_smaller_label(spark):
     assert got == {1: 0, 2: 0}
 
 
+def test_knn_cells_split_points_that_mostly_share_a_value():
+    points = np.random.default_rng(3).random((4000, 2))
+    points[:, 0] = np.where(points[:, 0] < 0.7, 0, 50 * points[:, 0])
+    cells = np.bincount(neighbours.cell_of(points, *neighbours.cut_space(points, 5)))
+    assert cells.max() < 400
+
+
+def test_knn_compares_queries_with_the_rows_around_them_only():
+    points, folds = np.random.default_rng(4).random((20000, 3)), np.zeros(20000, np.int64)
+    groups = list(neighbours._close_rows(points, folds, np.full(20000, np.inf), points, folds, 5, False))
+    assert sorted(np.concatenate([group for group, *_ in groups])) == list(range(20000))
+    assert sum(near.size for _, _, near, _ in groups) < 20000 * 1000
+
+
 def test_knn_search_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(300, 4)).round(1)  # rounding creates exact distance ties
