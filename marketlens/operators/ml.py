@@ -119,14 +119,24 @@ def stratified_folds(train: DataFrame, label: str, key: str = KEY, folds: int =
 def vote(neighbours: DataFrame, labels=(0, 1), max_k: int | None = None) -> DataFrame:
     """Majority label among the first k neighbours for every k (ties to the smaller label).
 
-    Output: qid, qfold, qlabel, k, predicted.
+    Output: qid, qfold, qlabel, k, predicted. A query's neighbours are marked as bits, 32 to a
+    number, so that no row per neighbour is shuffled or sorted.
     """
-    w = Window.partitionBy("qid").orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
-    counts = neighbours.select("qid", "qfold", "qlabel", F.col("j").alias("k"),
-                               *[F.sum((F.col("nlabel") == lab).cast("int")).over(w).alias(f"_c{lab}")
-                                 for lab in labels])
+    who, bit = ["qid", "qfold", "qlabel"], F.expr("shiftleft(1L, int((j - 1) % 32))")
     if max_k is not None:
-        counts = counts.where(F.col("k") <= max_k)
+        neighbours = neighbours.where(F.col("j") <= max_k)
+    marks = neighbours.groupBy(*who, F.expr("int((j - 1) div 32)").alias("_part")).agg(
+        F.bit_or(bit).alias("_known"),
+        *[F.bit_or(F.when(F.col("nlabel") == lab, bit).otherwise(F.lit(0))).alias(f"_m{lab}") for lab in labels])
+    before = Window.partitionBy(*who).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.select("*", *[F.coalesce(F.sum(F.bit_count(f"_m{lab}")).over(before), F.lit(0)).alias(f"_b{lab}")
+                                for lab in labels])
+    # Only now one row per k: the window above sorts one row per query.
+    marks = marks.select("*", F.explode(F.sequence(F.lit(1), F.lit(32))).alias("_i"))
+    first = F.expr("shiftleft(1L, _i) - 1")
+    counts = marks.where("(shiftright(_known, _i - 1) & 1) = 1").select(
+        *who, (32 * F.col("_part") + F.col("_i")).alias("k"),
+        *[(F.col(f"_b{lab}") + F.bit_count(F.col(f"_m{lab}").bitwiseAND(first))).alias(f"_c{lab}") for lab in labels])
     best = F.greatest(*[F.col(f"_c{lab}") for lab in labels])
     predicted = None
     for lab in sorted(labels, reverse=True):

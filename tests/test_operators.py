@@ -187,6 +187,13 @@ def test_knn_vote_ties_go_to_smaller_label(spark):
     assert got == {1: 0, 2: 0}
 
 
+def test_knn_votes_count_any_number_of_neighbours(spark):
+    labels = [int(j % 3 == 0 or j > 50) for j in range(1, 101)]
+    rows = [(7, 2, 1, j, j, label, float(j)) for j, label in enumerate(labels, start=1)]
+    got = {r.k: r.predicted for r in ml.vote(spark.createDataFrame(rows[::-1], ml.NEIGHBOUR_SCHEMA)).collect()}
+    assert got == {k: int(2 * sum(labels[:k]) > k) for k in range(1, 101)}
+
+
 def test_knn_cells_split_points_that_mostly_share_a_value():
     points = np.random.default_rng(3).random((4000, 2))
     points[:, 0] = np.where(points[:, 0] < 0.7, 0, 50 * points[:, 0])
