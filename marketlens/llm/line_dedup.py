@@ -15,7 +15,8 @@ Lines that share a bucket of a band are compared by exact Jaccard similarity, an
 followed to components. Few comparisons settle a group of near copies: each line first meets the
 line with the smallest id in any of its buckets, then, where that left them apart, the two ends
 of each bucket. Where a bucket still holds several components, the lines outside its most
-frequent one meet all lines of other components. A sketch of 512 parity bits per line rules out
+frequent one meet all lines of other components: first two likely ones each, which joins most
+groups, then all that are left. A sketch of 512 parity bits per line rules out
 most of these pairs where they meet, before their texts are joined; it never rules out a similar
 one. Equal lines share one id, so a line that stands in many documents is compared once. Of each
 component, the first occurrence by doc_id and line number stays.
@@ -176,6 +177,13 @@ def pairs_between_components(members: DataFrame, roots: DataFrame, sketches: Dat
     return met.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b"))
 
 
+def likely_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Of the pairs between components, two for each line: they link large groups without all their pairs."""
+    pairs = pairs_between_components(members, roots, sketches)
+    ends = pairs.groupBy("a").agg(F.min("b").alias("first"), F.max("b").alias("last"))
+    return ends.select("a", F.explode(F.array("first", "last")).alias("b"))
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """node (a line_id that has similar lines) and root (the smallest id of its component)."""
     members = stored(bucket_members(band_keys(lines)))
@@ -183,7 +191,8 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     sketches = stored(set_sketches(texts))
     lowest = members.groupBy(F.col("line_id").alias("b")).agg(F.min("low").alias("a")).filter("a < b")
     links = stored(similar_pairs(lowest.select("a", "b"), texts, sketches))
-    for further in (pairs_with_ends, lambda *known: pairs_between_components(*known, sketches)):
+    for further in (pairs_with_ends, lambda *known: likely_pairs(*known, sketches),
+                    lambda *known: pairs_between_components(*known, sketches)):
         roots = connected_components(links)
         links = stored(roots.toDF("a", "b").union(
             similar_pairs(further(members, roots), texts, sketches)))

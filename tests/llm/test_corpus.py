@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (hamming_search, html_extract, language_id, license_scan, line_dedup, mixing,
                             packing, personal_data, quality_rules, simhash)
+from marketlens.llm.common import running_total
 from marketlens.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept boolean, size long"
@@ -311,3 +312,38 @@ def test_fingerprints_equal_plain_python(spark):
         hashes = [xxh64_intdigest(shingle.encode(), seed=42) for shingle in cut]
         wanted = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
         assert row.fingerprint % 2**64 == wanted
+
+
+def test_running_totals_shuffle_whole_rows_once(spark):
+    groups = [None, "a", "b"]
+    rows = spark.createDataFrame([(groups[i % 3], i, 1) for i in range(300)], "name string, id long, one int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        total = running_total(rows, "name", "one", ["id"], "rank")
+        plan = total._jdf.queryExecution().executedPlan().toString()
+        ranks = total.toPandas()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Rows by place; sums by range, by group and by place.
+    assert plan.count("Exchange hashpartitioning") == 4
+    for _, found in ranks.groupby("name", dropna=False):
+        assert sorted(found["rank"]) == list(range(100))
+
+
+def test_good_documents_are_not_written_on_the_way(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(quality_rules, "stored", lambda table: written.append(table.columns) or table)
+    docs = spark.createDataFrame([(1, "a", "too short")], "doc_id long, source string, text string")
+    assert quality_rules.keep_good_documents(docs).count() == 0
+    assert not {"_row", "text"} & {name for columns in written for name in columns}
+
+
+def test_a_group_of_near_copies_is_linked_by_few_pairs(spark):
+    lines = spark.range(200).select(F.lit(1).alias("band"), F.col("id").alias("line_id"))
+    alike = F.struct(*[F.lit(0).cast("long").alias(f"part{i}") for i in range(8)])
+    sketches = lines.select("line_id", F.lit(100).cast("long").alias("size"), alike.alias("sketch"))
+    roots = spark.createDataFrame([], "node long, root long")
+    pairs = line_dedup.likely_pairs(lines, roots, sketches)
+    assert pairs.count() <= 400
+    assert connected_components(pairs).select("root").distinct().count() == 1
