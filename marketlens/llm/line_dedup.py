@@ -14,11 +14,10 @@ can differ a little more than the whole sets.
 Lines that share a bucket of a band are compared by exact Jaccard similarity, and the links are
 followed to components. Few comparisons settle a group of near copies: each line first meets the
 line with the smallest id in any of its buckets, then, where that left them apart, the two ends
-of each bucket. Where a bucket still holds several components, the lines outside its most
-frequent one meet all lines of other components: first two likely ones each, which joins most
-groups, then all that are left. A sketch of 512 parity bits per line rules out
-most of these pairs where they meet, before their texts are joined; it never rules out a similar
-one. Equal lines share one id, so a line that stands in many documents is compared once. Of each
+of each bucket, then its neighbours in each bucket, by size and in a random order. Where a bucket still holds
+several components, the lines outside its most frequent one meet all lines of other components.
+A sketch of 2048 parity bits per line rules out most of these pairs where they meet, before their
+texts are joined; it never rules out a similar one. Equal lines share one id, so a line that stands in many documents is compared once. Of each
 component, the first occurrence by doc_id and line number stays.
 
 Blank lines are left alone. NULL text has no lines. Documents that lose all their lines are
@@ -30,7 +29,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import join_groups, stored
@@ -42,6 +41,8 @@ BANDS, ROWS = 16, 3
 #: Lines from LONG characters on have a signature over word starts, those below SHORT one over
 #: all shingles. Lines of similar sets differ by less than the overlap, or repeat themselves.
 LONG, SHORT = 96, 120
+#: A sketch has PARTS parts of 64 bits, folded from FOLDS times as many: in long lines, parities of few bits cancel out.
+PARTS, FOLDS = 8, 4
 SHINGLE = rf"(?s)(?=(.{{{SHINGLE_LENGTH}}}))."
 #: Up to U+0DFF, scripts have spaces between words; from the 17th letter of a word on, each counts.
 WORD_START = (rf"(?s)(?=([^\x20\x09-\x0D].{{{SHINGLE_LENGTH - 1}}}))"
@@ -107,24 +108,32 @@ def member_texts(members: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def set_sketches(texts: DataFrame) -> DataFrame:
-    """line_id, size (different shingles) and sketch: 512 bits, each the parity of the shingles that fall on it.
+    """line_id, size (different shingles) and sketch: bits that are each the parity of the shingles that fall on them.
 
-    Two sketches differ in at most as many bits as the sets differ in shingles.
+    Two sketches differ in at most as many bits as the sets differ in shingles. A sketch has 2048
+    bits (fine), and the same folded to 512, which are quicker to compare.
     """
     shingle = texts.select("line_id", F.explode(shingle_set(F.col("line"))).alias("h"))
-    parts = [F.expr(f"bit_xor(if((h & 7) = {part}, shiftleft(1L, int(shiftright(h, 3) & 63)), 0L))")
-             for part in range(8)]
-    names = [f"part{i}" for i in range(len(parts))]
-    return shingle.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("size"), *[part.alias(name) for part, name in zip(parts, names)]).select(
-        "line_id", "size", F.struct(*names).alias("sketch"))
+    bits = [F.expr(f"bit_xor(if((h & {PARTS - 1}) = {part}, shiftleft(1L, int(shiftright(h, 3) & 63)), 0L))")
+            for part in range(PARTS)]
+    names = [f"part{i}" for i in range(PARTS)]
+    folds = shingle.groupBy("line_id", F.expr(f"int(shiftright(h, 9) & {FOLDS - 1})").alias("fold")).agg(
+        F.count(F.lit(1)).alias("size"), *[part.alias(name) for part, name in zip(bits, names)])
+    fine = [F.bit_xor(F.when(F.col("fold") == fold, F.col(name)).otherwise(F.lit(0)))
+            for fold in range(FOLDS) for name in names]
+    return folds.groupBy("line_id").agg(
+        F.sum("size").alias("size"), *[F.bit_xor(name).alias(name) for name in names], F.array(*fine).alias("fine")).select(
+        "line_id", "size", F.struct(*names, "fine").alias("sketch"))
 
 
 def may_be_similar(size_a: Column, sketch_a: Column, size_b: Column, sketch_b: Column) -> Column:
     """Whether two sets can have the wanted similarity, by their sizes and sketches."""
-    apart = sum(F.bit_count(sketch_a[f"part{i}"].bitwiseXOR(sketch_b[f"part{i}"])) for i in range(8))
+    most = (1 - SIMILARITY) * (size_a + size_b) + 1e-6
+    apart = sum(F.bit_count(sketch_a[f"part{i}"].bitwiseXOR(sketch_b[f"part{i}"])) for i in range(PARTS))
+    fine = F.aggregate(F.zip_with(sketch_a["fine"], sketch_b["fine"], lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                       F.lit(0), lambda total, bits: total + bits)
     return ((F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b) - 1e-6)
-            & ((1 + SIMILARITY) * apart <= (1 - SIMILARITY) * (size_a + size_b) + 1e-6))
+            & ((1 + SIMILARITY) * apart <= most) & ((1 + SIMILARITY) * fine <= most))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -156,6 +165,24 @@ def pairs_with_ends(members: DataFrame, roots: DataFrame) -> DataFrame:
     return apart.select(F.least("line_id", "end").alias("a"), F.greatest("line_id", "end").alias("b"))
 
 
+def likely_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of lines that are not linked yet and stand next to each other in a bucket.
+
+    A bucket is put in two orders, by size and at random, and each bucket has its own random order:
+    so a line meets likely ones and different ones. That links large groups without all their pairs.
+    """
+    placed = with_roots(members.select("band", "line_id"), roots)
+    mixed = placed.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last")).filter(
+        "first < last").select("band")
+    shuffled = F.xxhash64("line_id", "band")
+    following = F.array(*[F.lead(F.struct("line_id", "root")).over(Window.partitionBy("band").orderBy(*order))
+                          for order in ([shuffled], ["size", shuffled])])
+    met = placed.join(mixed, "band", "left_semi").join(sketches.select("line_id", "size"), "line_id").withColumn(
+        "following", following).select("root", "line_id", F.explode("following").alias("other"))
+    return met.filter("root <> other.root").select(
+        F.least("line_id", "other.line_id").alias("a"), F.greatest("line_id", "other.line_id").alias("b"))
+
+
 def pairs_between_components(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) of a bucket that are not linked yet and may be similar by their sketches."""
     placed = with_roots(members.select("band", "line_id"), roots)
@@ -177,13 +204,6 @@ def pairs_between_components(members: DataFrame, roots: DataFrame, sketches: Dat
     return met.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b"))
 
 
-def likely_pairs(members: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Of the pairs between components, two for each line: they link large groups without all their pairs."""
-    pairs = pairs_between_components(members, roots, sketches)
-    ends = pairs.groupBy("a").agg(F.min("b").alias("first"), F.max("b").alias("last"))
-    return ends.select("a", F.explode(F.array("first", "last")).alias("b"))
-
-
 def similar_lines(lines: DataFrame) -> DataFrame:
     """node (a line_id that has similar lines) and root (the smallest id of its component)."""
     members = stored(bucket_members(band_keys(lines)))

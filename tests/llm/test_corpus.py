@@ -339,3 +339,15 @@ def test_a_group_of_near_copies_is_linked_by_few_pairs(spark):
     pairs = line_dedup.likely_pairs(lines, roots, sketches)
     assert pairs.count() <= 400
     assert connected_components(pairs).select("root").distinct().count() == 1
+
+
+def test_long_lines_that_share_two_thirds_are_told_apart_by_their_sketches(spark):
+    common = prose(7, 90)
+    table = spark.createDataFrame([(i, f"{common} {prose(200 + i, 20)}") for i in range(40)], "line_id long, line string")
+    members = table.selectExpr("0L band", "line_id", "0L low", "39L high")
+    roots = spark.createDataFrame([], "node long, root long")
+    pairs = line_dedup.pairs_between_components(members, roots, line_dedup.set_sketches(table))
+    sets = {r.line_id: {r.line[i:i + 12] for i in range(len(r.line) - 11)} for r in table.collect()}
+    alike = [len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b]
+    assert 0.6 < min(alike) and max(alike) < 0.8
+    assert pairs.count() < len(alike) / 10
